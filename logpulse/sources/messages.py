@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from logpulse.config import TOPIC
 from logpulse.schemas import MESSAGE_SCHEMA
+from logpulse.sources.tables import spread
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of landed messages (Parquet with ``MESSAGE_SCHEMA``)."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    return spread(spark.read.schema(MESSAGE_SCHEMA).parquet(path))
 
 
 def stream_messages(

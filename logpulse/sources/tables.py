@@ -16,3 +16,15 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that arrives in fewer partitions than task slots.
+
+    A large landed table already splits into many scan tasks and is returned
+    as it is; a single unsplittable file would otherwise parse on one core.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
