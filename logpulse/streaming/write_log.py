@@ -1,0 +1,85 @@
+"""Idempotent write log for update-mode stream output.
+
+A stateful count in update mode re-emits a window's running count whenever
+it changes. File sinks accept only append mode, so each micro-batch's changed
+rows are written here as one Parquet file per (metric, batch, task), named
+after the batch id: a retried batch overwrites its own files and a reader
+keeps, per key, the row of the highest batch. Files are written under a
+temporary name and moved into place, so a reader never sees a partial file.
+"""
+
+from __future__ import annotations
+
+import sys
+import uuid
+
+from pyspark import cloudpickle
+
+# The sink runs in executor Python workers; shipping this module by value
+# spares every executor from having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LOG_COLUMNS = ("metric", "series_key", "ts_s", "count")
+
+
+def _filesystem(root: str):
+    import pyarrow.fs as pafs
+
+    if "://" in root:
+        return pafs.FileSystem.from_uri(root)
+    return pafs.LocalFileSystem(), root
+
+
+class WriteLogSink:
+    """``DataStreamWriter.foreach`` writer appending rows to ``root/metric=<m>/``.
+
+    Rows must carry ``metric``, ``series_key``, ``ts_s`` (window end in epoch
+    seconds) and ``count``.
+    """
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def open(self, partition_id, epoch_id):
+        self.partition_id = partition_id
+        self.epoch_id = epoch_id
+        self.rows = {}
+        return True
+
+    def process(self, row):
+        self.rows.setdefault(row["metric"], []).append((row["series_key"], row["ts_s"], row["count"]))
+
+    def close(self, error):
+        if error is not None or not self.rows:
+            return
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+
+        fs, base = _filesystem(self.root)
+        for metric, rows in self.rows.items():
+            folder = f"{base}/metric={metric}"
+            fs.create_dir(folder, recursive=True)
+            name = f"batch={self.epoch_id:012d}-part={self.partition_id:05d}.parquet"
+            table = pa.table(
+                {
+                    "series_key": pa.array([r[0] for r in rows], pa.string()),
+                    "ts_s": pa.array([r[1] for r in rows], pa.int64()),
+                    "count": pa.array([r[2] for r in rows], pa.int64()),
+                    "batch_id": pa.array([self.epoch_id] * len(rows), pa.int64()),
+                }
+            )
+            tmp = f"{folder}/.tmp-{uuid.uuid4().hex}"
+            pq.write_table(table, tmp, filesystem=fs)
+            fs.move(tmp, f"{folder}/{name}")
+
+
+def append_rows(spark, rows_df, root: str, batch_id: int) -> None:
+    """Append a batch-computed set of rows (same columns) as one logical batch."""
+    from pyspark.sql import functions as F
+
+    (
+        rows_df.select("metric", "series_key", "ts_s", "count", F.lit(batch_id).cast("long").alias("batch_id"))
+        .write.mode("append")
+        .partitionBy("metric")
+        .parquet(root)
+    )
