@@ -3,6 +3,11 @@
 Each file states in DuckDB SQL what the job of the same name returns, over
 the input tables registered as views under their own names, with default
 parameters. The test suite runs both and compares them.
+
+Files ending in ``_valid_utf8`` hold SQL for a query's result over the
+messages that are valid UTF-8 only: SQL cannot decode the others the way the
+jobs do (each invalid byte as U+FFFD), so those queries have no full
+reference and are compared on that subset.
 """
 
 from __future__ import annotations
@@ -13,5 +18,15 @@ SQL_DIR = Path(__file__).parent
 
 
 def oracle_queries() -> dict[str, str]:
-    """``{query name: SQL}`` for every query that has reference SQL."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """``{query name: SQL}`` for every query that has full reference SQL."""
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.endswith(VALID_UTF8)}
+
+
+VALID_UTF8 = "_valid_utf8"
+
+
+def valid_utf8_queries() -> dict[str, str]:
+    """``{query name: SQL}`` for queries whose reference covers valid UTF-8 messages only."""
+    return {
+        p.stem[: -len(VALID_UTF8)]: p.read_text() for p in sorted(SQL_DIR.glob(f"*{VALID_UTF8}.sql"))
+    }

@@ -18,7 +18,7 @@ def job(name: str):
     """The library job of a query name."""
     for mod in JOB_MODULES:
         fn = getattr(mod, name, None)
-        if callable(fn):
+        if callable(fn) and getattr(fn, "__module__", None) == mod.__name__:
             return fn
     raise KeyError(name)
 
