@@ -63,13 +63,46 @@ def month_number(name: Column) -> Column:
     return F.when((F.length(name) == 3) & (pos % 3 == 1), ((pos + 2) / 3).cast("int"))
 
 
+def days_in_month(year: Column, month: Column) -> Column:
+    """Length of a month, leap years included."""
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    return (
+        F.when(month == 2, F.when(leap, 29).otherwise(28))
+        .when(month.isin(4, 6, 9, 11), 30)
+        .otherwise(31)
+    )
+
+
+def epoch_day(year: Column, month: Column, day: Column) -> Column:
+    """Days since 1970-01-01 of a proleptic Gregorian date (days-from-civil).
+
+    Plain integer arithmetic, so it stays inside generated code; it is used
+    only after the date has been checked to exist.
+    """
+    y = year - F.when(month <= 2, 1).otherwise(0)
+    era = F.floor(y / 400)
+    yoe = y - era * 400
+    mp = F.when(month > 2, month - 3).otherwise(month + 9)
+    doy = F.floor((153 * mp + 2) / 5) + day - 1
+    doe = yoe * 365 + F.floor(yoe / 4) - F.floor(yoe / 100) + doy
+    return era * 146097 + doe - 719468
+
+
 def wall_clock(year, month, day, hour, minute, second) -> Column:
-    """The written calendar time as a UTC TIMESTAMP, NULL if impossible."""
-    ok = (hour < 24) & (minute < 60) & (second < 60)
-    return F.when(
-        ok,
-        F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC")),
+    """Epoch seconds of the written calendar time read as UTC; NULL if impossible.
+
+    Month 1-12, a day that exists in that month and year, hour 0-23, minute
+    and second 0-59.
+    """
+    ok = (
+        month.isNotNull()
+        & (day >= 1)
+        & (day <= days_in_month(year, month))
+        & (hour < 24)
+        & (minute < 60)
+        & (second < 60)
     )
+    return F.when(ok, epoch_day(year, month, day) * 86400 + hour * 3600 + minute * 60 + second)
 
 
 def offset_seconds(sign: Column, hours: Column, minutes: Column) -> Column:
@@ -78,6 +111,6 @@ def offset_seconds(sign: Column, hours: Column, minutes: Column) -> Column:
     return F.when(sign == "-", -magnitude).otherwise(magnitude)
 
 
-def event_instant(wall: Column, offset_s: Column) -> Column:
-    """The UTC instant of a wall-clock time written with an offset."""
-    return F.timestamp_seconds(F.unix_seconds(wall) - offset_s)
+def event_instant(wall_s: Column, offset_s: Column) -> Column:
+    """The UTC instant of a wall-clock time (epoch seconds) written with an offset."""
+    return F.timestamp_seconds(wall_s - offset_s)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logpulse.functions.logline import wall_clock
+
 # English month abbreviations, title case, January first.
 MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
@@ -15,11 +17,11 @@ def _two(c: Column) -> Column:
 
 def offset_text(date_time: Column, event_time: Column) -> Column:
     """``+hhmm``/``-hhmm``: the written wall clock minus the UTC instant."""
-    wall = F.make_timestamp(
+    wall = wall_clock(
         date_time["year"], date_time["month"], date_time["day"],
-        date_time["hour"], date_time["minute"], date_time["second"], F.lit("UTC"),
+        date_time["hour"], date_time["minute"], date_time["second"],
     )
-    minutes = ((F.unix_seconds(wall) - F.unix_seconds(event_time)) / 60).cast("long")
+    minutes = ((wall - F.unix_seconds(event_time)) / 60).cast("long")
     sign = F.when(minutes < 0, F.lit("-")).otherwise(F.lit("+"))
     mag = F.abs(minutes)
     return F.concat(sign, _two((mag / 60).cast("long")), _two(mag % 60))

@@ -10,7 +10,7 @@ window holding any record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logpulse.config import WINDOW_SECONDS
@@ -69,29 +69,27 @@ def metric_rows(
     )
 
 
+def _window_grid(first: Column, last: Column, length_s: int) -> DataFrame:
+    """One row per window end from ``first`` to ``last`` (scalar columns); none if NULL."""
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    step = F.make_dt_interval(secs=F.lit(length_s))
+    return spark.range(1).select(F.explode(F.sequence(first, last, step)).alias("timestamp"))
+
+
 def order_zero_rows(rows: DataFrame, length_s: int = WINDOW_SECONDS) -> DataFrame:
     """Zero orders rows for windows with no checkout.
 
     ``rows`` are metric rows of all metrics. The grid runs from the first
-    window holding a checkout to the last window holding any record; the two
-    bounds are the only values read to the driver, and the grid itself is a
-    distributed ``range``.
+    window holding a checkout to the last window holding any record; both
+    bounds are scalar subqueries of the same plan, and the grid has one row
+    per minute of the span.
     """
-    spark = rows.sparkSession
-    bounds = rows.agg(
-        F.min(F.when(F.col("metric") == "orders", F.unix_seconds("timestamp"))).alias("first"),
-        F.max(F.unix_seconds("timestamp")).alias("last"),
-    ).first()
-    schema = "metric string, series_key string, timestamp timestamp, count bigint"
-    if bounds is None or bounds["first"] is None:
-        return spark.createDataFrame([], schema)
-    first, last = bounds["first"], bounds["last"]
-    n = (last - first) // length_s + 1
-    grid = spark.range(0, n).select(
-        F.timestamp_seconds(F.lit(first) + F.col("id") * length_s).alias("timestamp")
-    )
+    first = rows.where(F.col("metric") == "orders").agg(F.min("timestamp")).scalar()
+    last = rows.agg(F.max("timestamp")).scalar()
     seen = rows.where(F.col("metric") == "orders").select("timestamp")
-    return grid.join(seen, "timestamp", "left_anti").select(
+    return _window_grid(first, last, length_s).join(seen, "timestamp", "left_anti").select(
         F.lit("orders").alias("metric"),
         F.lit(ORDER_KEY).alias("series_key"),
         "timestamp",
@@ -127,26 +125,23 @@ def key_per_window(records: DataFrame, key, name: str, time_col="event_time", le
 
 
 def orders_per_window(records: DataFrame, time_col="event_time", length_s=WINDOW_SECONDS) -> DataFrame:
-    """Checkouts per window, zero-filled; ``id`` is always 0."""
-    spark = records.sparkSession
+    """Checkouts per window, zero-filled; ``id`` is always 0.
+
+    The per-window counts feed both the grid bounds (a one-row aggregate
+    exploded into one row per minute) and the join, as one subtree, so the
+    records are parsed and shuffled once.
+    """
     stamped = records.select(
         window_end(F.col(time_col), length_s).alias("timestamp"),
         is_checkout(F.col("endpoint")).alias("checkout"),
     )
-    per_window = stamped.groupBy("timestamp").agg(
-        F.count_if("checkout").alias("count"),
-    )
+    per_window = stamped.groupBy("timestamp").agg(F.count_if("checkout").alias("count"))
+    step = F.make_dt_interval(secs=F.lit(length_s))
     bounds = per_window.agg(
-        F.min(F.when(F.col("count") > 0, F.unix_seconds("timestamp"))).alias("first"),
-        F.max(F.unix_seconds("timestamp")).alias("last"),
-    ).first()
-    schema = "id int, timestamp timestamp, count bigint"
-    if bounds is None or bounds["first"] is None:
-        return spark.createDataFrame([], schema)
-    first, last = bounds["first"], bounds["last"]
-    grid = spark.range(0, (last - first) // length_s + 1).select(
-        F.timestamp_seconds(F.lit(first) + F.col("id") * length_s).alias("timestamp")
+        F.min(F.when(F.col("count") > 0, F.col("timestamp"))).alias("first"),
+        F.max("timestamp").alias("last"),
     )
+    grid = bounds.select(F.explode(F.sequence("first", "last", step)).alias("timestamp"))
     return grid.join(per_window, "timestamp", "left").select(
         F.lit(0).alias("id"),
         "timestamp",

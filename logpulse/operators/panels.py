@@ -77,30 +77,56 @@ def share_panel(latest: DataFrame, panel: str, group=(), freshness_s=FRESHNESS_S
     return shared.select(*group, F.col("series_key").alias(SHARE_PANELS[panel]), "count", "percent")
 
 
+def _classified(latest: DataFrame, series: DataFrame, regions: DataFrame, freshness_s: int) -> DataFrame:
+    """Latest rows (one panel per group) with what each panel makes of them.
+
+    Adds ``series_order`` (configured series), ``iso_a2`` (mapped country),
+    ``fresh`` and ``shows`` -- in one pass with two broadcast lookups, so the
+    latest rows are computed once for all panels instead of once per panel.
+    """
+    cfg = F.broadcast(
+        series.select(F.col("panel").alias("_cp"), F.col("series_key").alias("_ck"), "series_order")
+    )
+    reg = F.broadcast(regions.select(F.col("country_code").alias("_rc"), "iso_a2"))
+    metric = F.col("metric")
+    rows = latest.join(
+        cfg, (metric == F.col("_cp")) & (F.col("series_key") == F.col("_ck")), "left"
+    ).join(reg, (metric == F.lit("countries")) & (F.col("series_key") == F.col("_rc")), "left")
+    fresh = _fresh(rows, freshness_s)
+    shows = (
+        F.when(metric.isin(*SERIES_PANELS), F.col("_cp").isNotNull())
+        .when(metric == "orders", fresh & (F.col("series_key") == ORDER_KEY))
+        .when(metric == "countries", fresh & F.col("_rc").isNotNull())
+        .when(metric.isin(*SHARE_PANELS), fresh)
+        .otherwise(F.lit(False))
+    )
+    return rows.withColumn("fresh", fresh).withColumn("shows", shows).drop("_cp", "_ck", "_rc")
+
+
 def shown_points(latest: DataFrame, series: DataFrame, regions: DataFrame, group=(), freshness_s=FRESHNESS_SECONDS) -> DataFrame:
-    """Every panel's points as ``(group..., panel, series_key, count)``."""
+    """Every panel's points as ``(group..., panel, series_key, count)``.
+
+    A series panel shows each configured series (0 when stale), orders its
+    fresh row, the map each fresh mapped country by region code, the pies
+    each fresh family.
+    """
     group = list(group)
-    parts = [
-        series_panel(latest, series, "requests", group, freshness_s).select(
-            *group, F.lit("requests").alias("panel"), "series_key", "count"
-        ),
-        series_panel(latest, series, "searches", group, freshness_s).select(
-            *group, F.lit("searches").alias("panel"), "series_key", "count"
-        ),
-        orders_panel(latest, group, freshness_s).select(
-            *group, F.lit("orders").alias("panel"), F.lit(ORDER_KEY).alias("series_key"), "count"
-        ),
-        countries_panel(latest, regions, group, freshness_s).select(
-            *group, F.lit("countries").alias("panel"), F.col("iso_a2").alias("series_key"), "count"
-        ),
-    ]
-    for panel, key in SHARE_PANELS.items():
-        parts.append(
-            share_panel(latest, panel, group, freshness_s).select(
-                *group, F.lit(panel).alias("panel"), F.col(key).alias("series_key"), "count"
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = _classified(latest, series, regions, freshness_s).where(F.col("shows"))
+    count = F.when(F.col("metric").isin(*SERIES_PANELS) & ~F.col("fresh"), F.lit(0).cast("long")).otherwise(
+        F.col("count")
+    )
+    key = F.when(F.col("metric") == "countries", F.col("iso_a2")).otherwise(F.col("series_key"))
+    return rows.select(*group, F.col("metric").alias("panel"), key.alias("series_key"), count.alias("count"))
+
+
+def stacked_points(latest: DataFrame, series: DataFrame, group, freshness_s=FRESHNESS_SECONDS) -> DataFrame:
+    """Stacked series rows of the request and search charts, per group (one chart each)."""
+    rows = latest.where(F.col("metric").isin(*SERIES_PANELS))
+    cfg = F.broadcast(series.select(F.col("panel").alias("metric"), "series_key", "series_order"))
+    matched = rows.join(cfg, ["metric", "series_key"], "inner")
+    shown = matched.withColumn(
+        "count", F.when(_fresh(matched, freshness_s), F.col("count")).otherwise(F.lit(0).cast("long"))
+    )
+    return stack(shown, list(group)).select(
+        *group, "series_key", "series_order", "count", "stack_lower", "stack_upper", "stack_total"
+    )

@@ -30,14 +30,12 @@ def parse_lines(df: DataFrame, line_col: str = "line", keep=()) -> DataFrame:
     by a generator, so later filters on the result cannot re-run it.
     """
     keep = list(keep)
-    staged = _matched(df, line_col, keep, raw=True)
+    typed = _typed(_matched(df, line_col, keep, raw=True), keep)
     p = F.col("p")
-    day, mon, year = p[4].cast("int"), p[5], p[6].cast("int")
-    hour, minute, second = p[7].cast("int"), p[8].cast("int"), p[9].cast("int")
-    month = month_number(mon)
-    wall = wall_clock(year, month, day, hour, minute, second)
-    status, size = p[16], p[17]
-    size_value = F.when(size == "-", F.lit(0).cast("long")).otherwise(size.try_cast("long"))
+    year, month, day = F.col("_year"), F.col("_month"), F.col("_day")
+    hour, minute, second = F.col("_hour"), F.col("_minute"), F.col("_second")
+    wall = F.col("_wall")
+    status, size_value = p[16], F.col("_size")
     reason = (
         F.when(p.isNull(), "no_match")
         .when(wall.isNull(), "bad_time")
@@ -63,9 +61,9 @@ def parse_lines(df: DataFrame, line_col: str = "line", keep=()) -> DataFrame:
         "response_code": status.try_cast("int"),
         "content_size": size_value,
         "user_agent": p[18],
-        "event_time": event_instant(wall, offset_seconds(p[10], p[11], p[12])),
+        "event_time": event_instant(wall, F.col("_offset")),
     }
-    with_reason = staged.withColumn("reject_reason", reason)
+    with_reason = typed.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
     return with_reason.select(
         *keep,
@@ -91,6 +89,32 @@ def _matched(df: DataFrame, line_col: str, keep, raw: bool) -> DataFrame:
     )
 
 
+def _typed(staged: DataFrame, keep) -> DataFrame:
+    """Add the typed time and size fields of ``p``, computed once per line.
+
+    Like the rewritten line, they come out of a one-row generator, so the
+    calendar arithmetic sees plain columns instead of re-deriving each field
+    wherever it is used.
+    """
+    p = F.col("p")
+    size = p[17]
+    fields = F.struct(
+        p[6].cast("int").alias("_year"),
+        month_number(p[5]).alias("_month"),
+        p[4].cast("int").alias("_day"),
+        p[7].cast("int").alias("_hour"),
+        p[8].cast("int").alias("_minute"),
+        p[9].cast("int").alias("_second"),
+        offset_seconds(p[10], p[11], p[12]).alias("_offset"),
+        F.when(size == "-", F.lit(0).cast("long")).otherwise(size.try_cast("long")).alias("_size"),
+    )
+    exploded = staged.select(*staged.columns, F.inline(F.array(fields)))
+    wall = wall_clock(
+        F.col("_year"), F.col("_month"), F.col("_day"), F.col("_hour"), F.col("_minute"), F.col("_second")
+    )
+    return exploded.withColumn("_wall", wall)
+
+
 def split_rejects(parsed: DataFrame, keep=()) -> DataFrame:
     """Accepted records only: ``keep`` columns and the record columns."""
     return parsed.where(F.col("reject_reason").isNull()).select(*keep, *RECORD_COLUMNS)

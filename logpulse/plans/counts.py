@@ -168,8 +168,8 @@ def heavy_hitter_keywords(spark: SparkSession, folder: str, share: float = 0.01)
     """Search words holding at least ``share`` of all searches, with their counts.
 
     Counts are exact (a partial aggregate per task, then one shuffle of
-    distinct words), which is within any error bound; only the total is read
-    to the driver, to set the threshold.
+    distinct words), which is within any error bound; the total that sets the
+    threshold is a scalar subquery over the same counts.
     """
     recs = _records(spark, folder)
     endpoint = F.col("endpoint")
@@ -178,7 +178,7 @@ def heavy_hitter_keywords(spark: SparkSession, folder: str, share: float = 0.01)
     kw = search_keyword(endpoint)
     words = recs.where(is_search(endpoint) & (kw != "")).select(kw.alias("keyword"))
     counts = words.groupBy("keyword").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return counts.where(F.col("n") >= F.lit(share * total)).select(
+    total = counts.agg(F.sum("n")).scalar()
+    return counts.where(F.col("n") >= F.lit(share) * total).select(
         "keyword", F.col("n").cast("double").alias("est_count")
     )

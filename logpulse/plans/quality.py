@@ -53,23 +53,28 @@ def late_lines(records: DataFrame, lateness_s: int = 7200, bucket_s: int = 60) -
     ``W`` is the greatest event time among records that arrived strictly
     earlier; a record is late when ``event_time < W - lateness``. ``W`` is a
     running maximum in arrival order, computed in two levels so no task holds
-    more than one arrival bucket: the maximum of each earlier bucket (a small
-    table of one row per bucket) and a running maximum inside the record's own
-    bucket.
+    more than one arrival bucket: records are shuffled once by arrival bucket;
+    inside a bucket a running maximum covers earlier arrivals, and a small
+    table of one maximum per bucket, scanned in bucket order, covers the
+    earlier buckets.
     """
     us = F.unix_micros("arrival_time")
     bucketed = records.withColumn("_b", F.floor(us / F.lit(bucket_s * 1_000_000))).withColumn("_us", us)
-    per_bucket = bucketed.groupBy("_b").agg(F.max("event_time").alias("_bmax"))
+    inside = Window.partitionBy("_b").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("_b")
+    seen = bucketed.withColumn("_in", F.max("event_time").over(inside)).withColumn(
+        "_bmax", F.max("event_time").over(whole)
+    )
+    per_bucket = seen.groupBy("_b").agg(F.max("_bmax").alias("_bmax"))
     before = per_bucket.select(
-        "_b",
+        F.col("_b").alias("_pb"),
         F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_prev"),
     )
-    inside = Window.partitionBy("_b").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
-    seen = bucketed.withColumn("_in", F.max("event_time").over(inside)).join(before, "_b", "left")
+    joined = seen.join(before, seen["_b"] == before["_pb"], "left")
     w = F.greatest(F.col("_prev"), F.col("_in"))
     mark = w - F.make_dt_interval(secs=F.lit(lateness_s))
     return (
-        seen.withColumn("_w", w)
+        joined.withColumn("_w", w)
         .where(F.col("_w").isNotNull() & (F.col("event_time") < mark))
         .select(
             "topic_partition",

@@ -62,13 +62,7 @@ def stacked_series(spark: SparkSession, folder: str) -> DataFrame:
     polls = read_table(spark, folder, "panel_polls").where(F.col("panel").isin(*pn.SERIES_PANELS))
     latest = poll_latest(spark, folder, polls)
     series = read_table(spark, folder, "series_config")
-    parts = [
-        pn.series_panel(latest.where(F.col("panel") == p).drop("panel"), series, p, group=["poll_id"])
-        for p in pn.SERIES_PANELS
-    ]
-    return parts[0].unionByName(parts[1]).select(
-        "poll_id", "series_key", "series_order", "count", "stack_lower", "stack_upper", "stack_total"
-    )
+    return pn.stacked_points(latest, series, ["poll_id"])
 
 
 def local_time(spark: SparkSession, folder: str) -> DataFrame:
