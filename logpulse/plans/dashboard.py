@@ -30,12 +30,14 @@ def _latest(spark: SparkSession, folder: str, as_of, metrics=None) -> DataFrame:
 
 
 def metric_retention(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
-    """Rows alive at ``as_of``; with ``out_dir`` the store is rewritten there without expired rows."""
+    """Rows alive at ``as_of``; the store is rewritten to ``out_dir`` without expired rows.
+
+    ``out_dir`` defaults to a new folder under the shared checkpoint folder.
+    """
+    out_dir = out_dir or f"{run_dir(spark, 'retained-store')}/store"
     live = st.live_rows(_writes(spark, folder), as_of)
-    if out_dir:
-        live.write.mode("overwrite").partitionBy("metric").parquet(out_dir)
-        live = spark.read.parquet(out_dir)
-    return live.select("metric", "series_key", "stamp", "count")
+    live.write.mode("overwrite").partitionBy("metric").parquet(out_dir)
+    return spark.read.parquet(out_dir).select("metric", "series_key", "stamp", "count")
 
 
 def metric_scan(

@@ -11,7 +11,7 @@ from logpulse.functions.agents import with_families
 from logpulse.functions.endpoint import SEARCH_MARKER, query_param as param_value, search_keyword as keyword_of
 from logpulse.functions.render import format_line
 from logpulse.operators import parse as parse_ops
-from logpulse.session import use_utc
+from logpulse.session import run_dir, use_utc
 from logpulse.sources.logs import MESSAGE_KEEP, message_records, parsed_messages
 from logpulse.sources.messages import message_lines, read_messages
 from logpulse.sources.tables import read_table, table_path
@@ -40,16 +40,16 @@ def split_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def access_rejects(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Rejected lines with their first failing reason.
+    """Rejected lines with their first failing reason, written to a quarantine table.
 
-    With ``out_dir`` the rejects are also written there as a quarantine table.
+    The table goes to ``out_dir`` (default: a new folder under the shared
+    checkpoint folder) and is read back.
     """
     use_utc(spark)
+    out_dir = out_dir or f"{run_dir(spark, 'quarantine')}/rejects"
     rejects = parse_ops.access_rejects(parsed_messages(spark, folder), keep=MESSAGE_KEEP)
-    if out_dir:
-        rejects.write.mode("overwrite").parquet(out_dir)
-        return spark.read.parquet(out_dir)
-    return rejects
+    rejects.write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def parse_log_time(spark: SparkSession, folder: str) -> DataFrame:

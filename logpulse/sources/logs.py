@@ -29,7 +29,7 @@ def clean_archive_lines(archive: DataFrame) -> DataFrame:
     One leading byte-order mark and one trailing carriage return are removed;
     a line then starting with ``#`` is a header (``is_header``).
     """
-    line = F.regexp_replace(F.regexp_replace(F.col("line"), "^﻿", ""), "\r$", "")
+    line = F.regexp_replace(F.regexp_replace(F.col("line"), r"^\x{FEFF}", ""), r"\r\z", "")
     return archive.select(
         "file_name", "line_no", line.alias("line")
     ).withColumn("is_header", F.startswith(F.col("line"), F.lit("#")))

@@ -24,7 +24,8 @@ def test_metric_rows_is_one_partial_aggregate_without_python(spark, sf001):
 
 def test_scan_reads_only_needed_columns(spark, sf001):
     text = plan_text(dashboard.panel_requests(spark, sf001))
-    assert "PushedFilters" in text and "IsNotNull(metric)" in text or "EqualTo(metric,requests)" in text
+    assert "EqualTo(metric,requests)" in text
+    assert "ReadSchema: struct<metric:string,series_key:string,stamp:timestamp,hits:int,write_time:timestamp,ttl_s:int>" in text
 
 
 def test_replay_and_reports_form_no_cross_product(spark, sf001):
