@@ -93,9 +93,22 @@ def backfill_view(spark: SparkSession, table: str) -> DataFrame:
 
 
 def backfill(spark: SparkSession, archive: DataFrame, rules: DataFrame, table: str, quarantine: str) -> None:
-    """Count ``archive`` lines into ``table``, replacing the runs' files' earlier counts."""
-    parsed = archive_parse(archive).cache()
-    contrib = backfill_contributions(parsed, rules).withColumn("window_day", F.to_date("timestamp"))
+    """Count ``archive`` lines into ``table``, replacing the run's files' earlier counts.
+
+    The archive is parsed once into a staged table (records and rejects,
+    partitioned by outcome) in the shared folder; the counts and the
+    quarantine are both read from it, so nothing is parsed twice or held in
+    executor memory, and a lost executor only repeats its own task.
+    """
+    staged = f"{run_dir(spark, 'backfill-parse')}/parsed"
+    parsed = archive_parse(archive).withColumn(
+        "outcome", F.when(F.col("reject_reason").isNull(), F.lit("record")).otherwise(F.lit("reject"))
+    )
+    parsed.write.partitionBy("outcome").parquet(staged)
+    parsed = spark.read.parquet(staged)
+    contrib = backfill_contributions(parsed.where(F.col("outcome") == "record"), rules).withColumn(
+        "window_day", F.to_date("timestamp")
+    )
     files = archive.select("file_name").distinct()
     existing = read_if_exists(spark, table)
     if existing is not None:
@@ -104,11 +117,10 @@ def backfill(spark: SparkSession, archive: DataFrame, rules: DataFrame, table: s
         kept = existing.join(touched, list(BACKFILL_PARTITIONS), "left_semi").join(files, "file_name", "left_anti")
         contrib = contrib.unionByName(kept.select(*contrib.columns))
     replace_partitions(spark, contrib, table, BACKFILL_PARTITIONS)
-    rejects = parsed.where(F.col("reject_reason").isNotNull()).select(
+    rejects = parsed.where(F.col("outcome") == "reject").select(
         "file_name", "line_no", "raw", "reject_reason", F.col("file_name").alias("source_file")
     )
     replace_partitions(spark, rejects, quarantine, ("source_file",))
-    parsed.unpersist()
 
 
 def backfill_access_metrics(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
