@@ -126,3 +126,23 @@ def stack(rows: DataFrame, group_cols, order_col: str = "series_order") -> DataF
         .withColumn("stack_upper", (F.col("stack_lower") + F.col("count")).cast("long"))
         .withColumn("stack_total", F.sum("count").over(everything).cast("long"))
     )
+
+
+def metric_tables(rows: DataFrame, time_col: str = "timestamp") -> dict:
+    """The long metric table as six typed tables, registered as temporary views.
+
+    ``rows`` has ``metric``, ``series_key``, a time column and ``count``. Each
+    view restores its metric's key name and type (``requests.response_code``
+    and ``orders.id`` are integers) and is named after the metric, prefixed
+    ``metric_`` (``metric_orders`` does not clash with an ``orders`` table).
+    """
+    from logpulse.schemas import METRIC_KEYS
+
+    tables = {}
+    for metric, (key, key_type) in METRIC_KEYS.items():
+        typed = rows.where(F.col("metric") == metric).select(
+            F.col("series_key").cast(key_type).alias(key), F.col(time_col).alias("timestamp"), "count"
+        )
+        typed.createOrReplaceTempView(f"metric_{metric}")
+        tables[metric] = typed
+    return tables

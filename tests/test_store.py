@@ -120,3 +120,12 @@ def test_order_zero_fill_covers_writer_gaps(spark):
     ]
     zeros = zero_fill_orders(resolve_writes(writes(spark, rows))).collect()
     assert [(z.stamp, z.hits) for z in zeros] == [(at(2, 0.4).replace(tzinfo=None), 0), (at(3, 0.4).replace(tzinfo=None), 0)]
+
+
+def test_metric_tables_restore_key_types(spark, sf0001):
+    from logpulse.plans import counts
+
+    tables = st.metric_tables(counts.metric_rows(spark, sf0001))
+    assert set(tables) == {"searches", "orders", "countries", "requests", "os", "browsers"}
+    assert dict(tables["requests"].dtypes)["response_code"] == "int"
+    assert spark.sql("SELECT DISTINCT id FROM metric_orders").collect()[0].id == 0
