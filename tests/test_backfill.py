@@ -39,7 +39,7 @@ def test_headers_and_marks_are_stripped(spark):
 
     # Made-up archive lines: a byte-order mark, a header and a carriage return.
     df = spark.createDataFrame(
-        [("f", 1, "﻿#Version: 1.0"), ("f", 2, "us x\r"), ("f", 3, "x\r\r")], "file_name string, line_no long, line string"
+        [("f", 1, "\ufeff#Version: 1.0"), ("f", 2, "us x\r"), ("f", 3, "x\r\r")], "file_name string, line_no long, line string"
     )
     got = [(r.line, r.is_header) for r in clean_archive_lines(df).orderBy("line_no").collect()]
     assert got == [("#Version: 1.0", True), ("us x", False), ("x\r", False)]
