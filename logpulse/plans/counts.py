@@ -182,3 +182,41 @@ def heavy_hitter_keywords(spark: SparkSession, folder: str, share: float = 0.01)
     return counts.where(F.col("n") >= F.lit(share) * total).select(
         "keyword", F.col("n").cast("double").alias("est_count")
     )
+
+
+def status_class_share_per_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per minute and response class (``2xx`` ... ``5xx``), with the class's share.
+
+    The class is the status's first digit followed by ``xx``. ``percent`` is
+    100 x count / the minute's records, rounded half up to one decimal; the
+    per-minute totals are an aggregate joined back, not a window over a minute.
+    """
+    from logpulse.operators.store import share_of_total
+
+    recs = _records(spark, folder)
+    cls = F.concat(F.substring(F.lpad(F.col("response_code").cast("string"), 3, "0"), 1, 1), F.lit("xx"))
+    counted = (
+        recs.select(cls.alias("status_class"), window_end(F.col("event_time")).alias("timestamp"))
+        .groupBy("status_class", "timestamp")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    return share_of_total(counted, ["timestamp"]).select("status_class", "timestamp", "count", "percent")
+
+
+def top_hosts_per_hour(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The ``k`` hosts sending the most lines in each UTC hour of log time.
+
+    Ties go to the smaller host text. Counting pre-aggregates per task, so a
+    crawler sending a tenth of all lines is one partial row per task, and the
+    rank filter limits each task to ``k`` hosts per hour before the shuffle.
+    """
+    recs = _records(spark, folder)
+    per_host = recs.groupBy(window_end(F.col("event_time"), 3600).alias("timestamp"), "host").agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+    order = Window.partitionBy("timestamp").orderBy(F.desc("lines"), F.col("host").cast("binary"))
+    return (
+        per_host.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select("timestamp", "rank", "host", "lines")
+    )
