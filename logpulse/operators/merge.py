@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from logpulse.session import run_dir
+from logpulse.session import remove_run_dir, run_dir
 
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -38,3 +38,4 @@ def replace_partitions(spark: SparkSession, content: DataFrame, table: str, part
         .partitionBy(*partition_cols)
         .parquet(table)
     )
+    remove_run_dir(stage)

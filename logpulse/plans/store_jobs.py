@@ -25,7 +25,7 @@ from logpulse.operators.metrics import metric_pairs, order_zero_rows
 from logpulse.operators.parse import parse_lines
 from logpulse.operators.store import resolve_writes, with_expiry
 from logpulse.operators.windows import window_end
-from logpulse.session import run_dir, use_utc
+from logpulse.session import remove_run_dir, run_dir, use_utc
 from logpulse.sources.logs import clean_archive_lines
 from logpulse.sources.tables import read_table, spread
 
@@ -100,7 +100,8 @@ def backfill(spark: SparkSession, archive: DataFrame, rules: DataFrame, table: s
     quarantine are both read from it, so nothing is parsed twice or held in
     executor memory, and a lost executor only repeats its own task.
     """
-    staged = f"{run_dir(spark, 'backfill-parse')}/parsed"
+    stage_dir = run_dir(spark, "backfill-parse")
+    staged = f"{stage_dir}/parsed"
     parsed = archive_parse(archive).withColumn(
         "outcome", F.when(F.col("reject_reason").isNull(), F.lit("record")).otherwise(F.lit("reject"))
     )
@@ -121,6 +122,7 @@ def backfill(spark: SparkSession, archive: DataFrame, rules: DataFrame, table: s
         "file_name", "line_no", "raw", "reject_reason", F.col("file_name").alias("source_file")
     )
     replace_partitions(spark, rejects, quarantine, ("source_file",))
+    remove_run_dir(stage_dir)
 
 
 def backfill_access_metrics(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -54,10 +55,28 @@ def shared_dir(spark: SparkSession) -> str:
     return base
 
 
+_CREATED: set[str] = set()
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, empty subfolder of the shared folder for one job run."""
     base = shared_dir(spark).rstrip("/")
     path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    _CREATED.add(path)
     return path
+
+
+def remove_run_dir(path: str) -> None:
+    """Delete a folder made by ``run_dir`` in this process; any other path is left alone."""
+    if path not in _CREATED:
+        return
+    _CREATED.discard(path)
+    if "://" in path and not path.startswith("file:"):
+        import pyarrow.fs as pafs
+
+        fs, inner = pafs.FileSystem.from_uri(path)
+        fs.delete_dir(inner)
+    else:
+        shutil.rmtree(path.removeprefix("file:"), ignore_errors=True)
