@@ -21,9 +21,10 @@ from logpulse.streaming import jobs
 def landed_message_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream ``log_messages``: a folder of files, or one file among other tables."""
     path = table_path(folder, "log_messages")
+    slots = spark.sparkContext.defaultParallelism
     if "://" in path or os.path.isdir(path):
-        return stream_messages(spark, path)
-    return stream_messages(spark, folder, file_glob="log_messages.parquet")
+        return stream_messages(spark, path, spread_to=slots)
+    return stream_messages(spark, folder, file_glob="log_messages.parquet", spread_to=slots)
 
 
 def log_stream_source(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

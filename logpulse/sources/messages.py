@@ -25,18 +25,22 @@ def stream_messages(
     folder: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    spread_to: int | None = None,
 ) -> DataFrame:
     """Stream landed message files from a folder, oldest file first.
 
     The schema is declared, never inferred. A checkpointed query resumes after
-    the last file it committed.
+    the last file it committed. A landed file is read by one task, so
+    ``spread_to`` round-robins each micro-batch over that many tasks before
+    the parse; a topic with many partitions needs none.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("latestFirst", "false")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    return stream.repartition(spread_to) if spread_to else stream
 
 
 def stream_kafka(spark: SparkSession, bootstrap_servers: str, topic: str = TOPIC) -> DataFrame:

@@ -46,9 +46,14 @@ def _finish(query, available_now: bool):
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (state of unbounded keys stays off-heap)."""
+    """Keep streaming state in RocksDB with changelog checkpoints.
+
+    Six hours of windows over unbounded search words stay off the JVM heap,
+    and each micro-batch checkpoints only the changed keys.
+    """
     key = "spark.sql.streaming.stateStore.providerClass"
     spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 def capture_messages(messages: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
