@@ -142,12 +142,23 @@ def unmapped_countries(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_visitors_per_country(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct hosts per country and minute (HyperLogLog++)."""
+def approx_visitors_per_country(spark: SparkSession, folder: str, method: str = "exact", rsd: float = 0.01) -> DataFrame:
+    """Distinct hosts per country and minute.
+
+    ``exact`` (default) de-duplicates (country, minute, host) with partial
+    aggregation, then counts: a minute of one country holds few hosts, and
+    Spark's HyperLogLog++ keeps a fixed-size sketch per group (12 KB at 1%),
+    which for small groups costs more shuffle than the hosts themselves.
+    ``hll`` uses the sketch, for groups of many thousands of hosts.
+    """
     recs = _records(spark, folder)
-    return recs.groupBy("country_code", window_end(F.col("event_time")).alias("timestamp")).agg(
-        F.approx_count_distinct("host", rsd).cast("double").alias("visitors")
-    )
+    minute = window_end(F.col("event_time")).alias("timestamp")
+    if method == "hll":
+        return recs.groupBy("country_code", minute).agg(
+            F.approx_count_distinct("host", rsd).cast("double").alias("visitors")
+        )
+    hosts = recs.select("country_code", minute, "host").distinct()
+    return hosts.groupBy("country_code", "timestamp").agg(F.count(F.lit(1)).cast("double").alias("visitors"))
 
 
 def approx_keyword_cardinality(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:

@@ -57,12 +57,10 @@ def parse_log_time(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     lines = _lines(spark, folder)
     text = logtime.bracket_text(F.col("line"))
-    return (
-        lines.select("topic_partition", "msg_offset", text.alias("time_text"))
-        .where(F.col("time_text").isNotNull())
-        .select("topic_partition", "msg_offset", "time_text", logtime.parse_time_text(F.col("time_text")).alias("t"))
-        .select("topic_partition", "msg_offset", "time_text", "t.valid", "t.date_time", "t.event_time")
+    texts = lines.select("topic_partition", "msg_offset", text.alias("time_text")).where(
+        F.col("time_text").isNotNull()
     )
+    return logtime.parse_time_frame(texts, "time_text", keep=("topic_partition", "msg_offset"))
 
 
 def numeric_fields(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,3 +97,26 @@ def test_numeric_fields(spark):
     df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "i int, line string")
     got = {r.i: (r.response_code, r.content_size) for r in numeric_fields(df, "line", keep=("i",)).collect()}
     assert got == {0: (200, 5012), 1: (None, 0), 2: (200, 42), 3: (200, None)}
+
+
+def test_time_frame_equals_time_column(spark, sf001):
+    from logpulse.plans.records import parse_log_time
+    from logpulse.sources.messages import message_lines, read_messages
+
+    frame = parse_log_time(spark, sf001)
+    lines = message_lines(read_messages(spark, f"{sf001}/log_messages.parquet"))
+    texts = lines.select("topic_partition", "msg_offset", logtime.bracket_text(F.col("line")).alias("time_text"))
+    column = texts.where(F.col("time_text").isNotNull()).select(
+        "topic_partition", "msg_offset", "time_text", logtime.parse_time_text(F.col("time_text")).alias("t")
+    ).select("topic_partition", "msg_offset", "time_text", "t.valid", "t.date_time", "t.event_time")
+    assert frame.exceptAll(column).count() == 0 and column.exceptAll(frame).count() == 0
+    assert frame.where("valid").count() > 0 and frame.where("not valid").count() > 0
+
+
+def test_visitor_counts_exact_and_sketch_agree(spark, sf001):
+    from logpulse.plans.counts import approx_visitors_per_country
+
+    exact = approx_visitors_per_country(spark, sf001)
+    sketch = approx_visitors_per_country(spark, sf001, method="hll")
+    joined = exact.alias("e").join(sketch.alias("s"), ["country_code", "timestamp"], "full")
+    assert joined.where("e.visitors is null or s.visitors is null or abs(e.visitors - s.visitors) > 0.05 * e.visitors").count() == 0
