@@ -13,7 +13,7 @@ from logpulse.config import DEFAULT_AS_OF, FRESHNESS_SECONDS, METRICS
 from logpulse.operators import panels as pn
 from logpulse.operators import store as st
 from logpulse.session import instant_lit, run_dir, shared_dir, use_utc
-from logpulse.sources.tables import read_table
+from logpulse.sources.tables import dimension, read_table
 
 
 def _writes(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +95,7 @@ def tracked_series(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Dat
 def country_lookup(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Latest country rows of mapped countries, with region code and name."""
     latest = _latest(spark, folder, as_of, ["countries"])
-    regions = F.broadcast(read_table(spark, folder, "map_regions").withColumnRenamed("country_code", "series_key"))
+    regions = dimension(read_table(spark, folder, "map_regions").withColumnRenamed("country_code", "series_key"))
     return latest.join(regions, "series_key", "inner").select(
         F.col("series_key").alias("country_code"), "iso_a2", "region_name", "stamp", "count"
     )
@@ -105,7 +105,7 @@ def untracked_series_keys(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
     """Live request and search keys that no chart series shows, with their traffic."""
     writes = _writes(spark, folder).where(F.col("metric").isin(*pn.SERIES_PANELS))
     live = st.live_rows(writes, as_of)
-    cfg = F.broadcast(read_table(spark, folder, "series_config").select(F.col("panel").alias("metric"), "series_key"))
+    cfg = dimension(read_table(spark, folder, "series_config").select(F.col("panel").alias("metric"), "series_key"))
     return (
         live.join(cfg, ["metric", "series_key"], "left_anti")
         .groupBy("metric", "series_key")
@@ -173,7 +173,7 @@ def _payload(df: DataFrame, key: str | None, panel: str) -> DataFrame:
     return df.agg(
         F.lit(panel).alias("panel"),
         F.size(items).alias("rows"),
-        F.to_json(items, {"timestampFormat": FEED_TIME_FORMAT}).alias("payload"),
+        F.to_json(items, {"timestampFormat": FEED_TIME_FORMAT, "ignoreNullFields": "false"}).alias("payload"),
     )
 
 
