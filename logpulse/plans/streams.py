@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logpulse.schemas import RECORD_COLUMNS
 from logpulse.session import run_dir, use_utc

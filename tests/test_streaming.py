@@ -61,3 +61,20 @@ def test_record_stream_is_exactly_once(spark, sf001):
     batch = split_rejects(parse_lines(message_lines(spark.read.parquet(f"{sf001}/log_messages.parquet")), "line", keep=("topic_partition", "msg_offset")), keep=("topic_partition", "msg_offset"))
     assert out.count() == batch.count()
     assert out.exceptAll(batch).count() == 0
+
+
+def test_counting_is_one_stateful_operator(spark, sf0001):
+    msgs = spark.read.parquet(f"{sf0001}/log_messages.parquet")
+    rules = spark.read.parquet(f"{sf0001}/agent_rules.parquet")
+    root = run_dir(spark, "stream-one-state")
+    land(msgs, f"{root}/inbox")
+    jobs.ingest_records(stream_messages(spark, f"{root}/inbox"), f"{root}/parsed", f"{root}/ck1")
+    records = (
+        spark.readStream.schema(spark.read.parquet(f"{root}/parsed").schema)
+        .parquet(f"{root}/parsed")
+        .where(F.col("outcome") == "record")
+    )
+    query = jobs.count_metrics(records, rules, f"{root}/store", f"{root}/ck2")
+    progress = [p for p in query.recentProgress if p["numInputRows"] > 0][0]
+    assert len(progress["stateOperators"]) == 1
+    assert progress["stateOperators"][0]["numRowsTotal"] > 0
