@@ -13,9 +13,16 @@ Arrow batches instead, and the families are joined back.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The large-table scan runs in executor Python workers; shipping this module
+# by value spares every executor from having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 OTHER = "Other"
 FACETS = ("browser", "os")
 INLINE_RULE_LIMIT = 400
