@@ -8,10 +8,14 @@
   to the store's write log each micro-batch.
 * ``access_metrics``     -- the whole pipeline, then the orders zero fill.
 
-All of them checkpoint offsets and state under ``checkpoint_root`` and resume
-from there after a stop: a restart neither loses nor repeats a window. With
-``available_now=True`` a run consumes what is there and stops (replays,
-tests); otherwise it runs every ``TRIGGER_INTERVAL``.
+* ``compact_store``      -- the store's live rows at a time, without expired
+  ones, written to a separate table (the log itself is only appended to).
+
+All of them checkpoint offsets and state in their ``checkpoint`` folder and
+resume from there after a stop: a restart neither loses nor repeats a window.
+With ``available_now=True`` a run consumes what is there and stops (replays,
+backfills, tests); otherwise it runs every ``TRIGGER_INTERVAL`` and the orders
+zero fill runs as a periodic batch step (``fill_order_zeros``).
 """
 
 from __future__ import annotations
@@ -162,6 +166,20 @@ def fill_order_zeros(spark: SparkSession, store_root: str) -> None:
     append_rows(spark, zeros.select("metric", "series_key", F.unix_seconds("timestamp").alias("ts_s"), "count"), store_root, newest)
 
 
+def compact_store(spark: SparkSession, store_root: str, out_dir: str, as_of, retention_s: int = RETENTION_SECONDS) -> DataFrame:
+    """Write the rows still alive at ``as_of`` (one per key and window) to ``out_dir``.
+
+    Rows expire ``retention_s`` after their window end. The compacted table
+    is partitioned by metric; the write log it was read from is left as it
+    is, so a running stream can keep appending.
+    """
+    from logpulse.session import instant_lit
+
+    live = read_store(spark, store_root, retention_s).where(F.col("expires_at") > instant_lit(as_of))
+    live.write.mode("overwrite").partitionBy("metric").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def access_metrics(
     spark: SparkSession,
     messages: DataFrame,

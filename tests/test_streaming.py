@@ -78,3 +78,20 @@ def test_counting_is_one_stateful_operator(spark, sf0001):
     progress = [p for p in query.recentProgress if p["numInputRows"] > 0][0]
     assert len(progress["stateOperators"]) == 1
     assert progress["stateOperators"][0]["numRowsTotal"] > 0
+
+
+def test_compaction_keeps_only_live_rows(spark, sf0001):
+    import datetime as dt
+
+    msgs = spark.read.parquet(f"{sf0001}/log_messages.parquet")
+    rules = spark.read.parquet(f"{sf0001}/agent_rules.parquet")
+    root = run_dir(spark, "stream-compact")
+    land(msgs, f"{root}/inbox")
+    paths = jobs.access_metrics(spark, stream_messages(spark, f"{root}/inbox"), rules, f"{root}/job")
+    store = jobs.read_store(spark, paths["store"])
+    newest = store.agg(F.max("timestamp")).first()[0].replace(tzinfo=dt.timezone.utc)
+    as_of = newest + dt.timedelta(minutes=30)
+    compacted = jobs.compact_store(spark, paths["store"], f"{root}/compacted", as_of)
+    expected = store.where(F.col("expires_at") > F.lit(as_of))
+    assert compacted.count() == expected.count() > 0
+    assert compacted.count() < store.count()
