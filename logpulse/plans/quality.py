@@ -53,10 +53,12 @@ def late_lines(records: DataFrame, lateness_s: int = 7200, bucket_s: int = 60) -
     ``W`` is the greatest event time among records that arrived strictly
     earlier; a record is late when ``event_time < W - lateness``. ``W`` is a
     running maximum in arrival order, computed in two levels so no task holds
-    more than one arrival bucket: records are shuffled once by arrival bucket;
+    more than one arrival bucket: records are shuffled by arrival bucket;
     inside a bucket a running maximum covers earlier arrivals, and a small
     table of one maximum per bucket, scanned in bucket order, covers the
-    earlier buckets.
+    earlier buckets. That table and the per-record pass each read the
+    records, so the input is parsed twice; holding the parsed records
+    instead would cost a write of every record.
     """
     us = F.unix_micros("arrival_time")
     bucketed = records.withColumn("_b", F.floor(us / F.lit(bucket_s * 1_000_000))).withColumn("_us", us)
