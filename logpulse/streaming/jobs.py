@@ -187,11 +187,14 @@ def access_metrics(
     root: str,
     available_now: bool = True,
     lateness_s: int = STREAM_LATENESS_SECONDS,
+    record_files_per_trigger: int | None = None,
 ) -> dict:
     """Run ingest and counting under ``root``; returns the folders used.
 
     ``root/parsed`` holds records and quarantine, ``root/store`` the metric
     write log, ``root/checkpoints`` both queries' offsets and state.
+    ``record_files_per_trigger`` caps the record files each counting
+    micro-batch takes.
     """
     paths = {
         "parsed": f"{root}/parsed",
@@ -201,11 +204,10 @@ def access_metrics(
     }
     create_metric_tables(paths["store"])
     ingest = ingest_records(messages, paths["parsed"], paths["ingest_checkpoint"], available_now)
-    records = (
-        spark.readStream.schema(parsed_messages(messages).schema)
-        .parquet(paths["parsed"])
-        .where(F.col("outcome") == "record")
-    )
+    reader = spark.readStream.schema(parsed_messages(messages).schema)
+    if record_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(record_files_per_trigger))
+    records = reader.parquet(paths["parsed"]).where(F.col("outcome") == "record")
     counting = count_metrics(records, rules, paths["store"], paths["count_checkpoint"], lateness_s, available_now)
     if available_now:
         fill_order_zeros(spark, paths["store"])

@@ -63,3 +63,12 @@ def test_results_ignore_partitioning(spark, sf001):
     a = m.metric_rows(recs, rules)
     b = m.metric_rows(recs.repartition(3, "host"), rules)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_family_totals_agree_with_records_per_window(spark, sf001):
+    from logpulse.plans import counts
+
+    req = counts.requests_per_window(spark, sf001).groupBy("timestamp").agg(F.sum("count").alias("a"))
+    for fam in (counts.browsers_per_window(spark, sf001), counts.os_per_window(spark, sf001)):
+        tot = fam.groupBy("timestamp").agg(F.sum("count").alias("b"))
+        assert req.join(tot, "timestamp", "full").where("a is null or b is null or a != b").count() == 0

@@ -95,3 +95,26 @@ def test_compaction_keeps_only_live_rows(spark, sf0001):
     expected = store.where(F.col("expires_at") > F.lit(as_of))
     assert compacted.count() == expected.count() > 0
     assert compacted.count() < store.count()
+
+
+def test_windows_rewritten_across_micro_batches_keep_their_last_count(spark, sf001):
+    msgs = spark.read.parquet(f"{sf001}/log_messages.parquet")
+    rules = spark.read.parquet(f"{sf001}/agent_rules.parquet")
+    root = run_dir(spark, "stream-batches")
+    inbox = f"{root}/inbox"
+    # Three files in arrival order; one file per micro-batch, so windows spanning files are counted in several batches.
+    cuts = msgs.agg(F.percentile_approx("arrival_time", [1 / 3, 2 / 3])).first()[0]
+    t = F.col("arrival_time")
+    for part in (t < cuts[0], (t >= cuts[0]) & (t < cuts[1]), t >= cuts[1]):
+        land(msgs.where(part), inbox)
+    paths = jobs.access_metrics(
+        spark, stream_messages(spark, inbox, max_files_per_trigger=1), rules, f"{root}/job", record_files_per_trigger=1
+    )
+    log = spark.read.parquet(paths["store"])
+    assert log.select("batch_id").distinct().count() >= 3
+    writes = log.groupBy("metric", "series_key", "ts_s").agg(F.count(F.lit(1)).alias("writes"))
+    assert writes.where("writes > 1").count() > 0
+    recs = split_rejects(parse_lines(message_lines(msgs), "line"))
+    batch = metric_rows_with_order_zeros(metric_rows(recs, rules))
+    stream = jobs.read_store(spark, paths["store"]).drop("expires_at")
+    assert stream.exceptAll(batch).count() == 0 and batch.exceptAll(stream).count() == 0
