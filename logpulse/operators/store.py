@@ -29,6 +29,51 @@ def _seconds(col) -> Column:
     return F.make_dt_interval(secs=col)
 
 
+# Radix of the packed write order: a 32-bit value shifted by 2**31 + 1 lies
+# in [1, 2**32], and 0 stands for NULL.
+_RADIX = 2**33
+
+
+def _rank(value: Column) -> Column:
+    return F.when(value.isNull(), F.lit(0).cast("long")).otherwise(value.cast("long") + (2**31 + 1))
+
+
+def _dec(n: int) -> Column:
+    import decimal
+
+    return F.lit(decimal.Decimal(n)).cast("decimal(38,0)")
+
+
+def write_order(write_time: Column, hits: Column, ttl_s: Column) -> Column:
+    """One exact ``decimal(38,0)`` that orders writes like ``(write_time, hits, ttl_s)``, NULLs lowest.
+
+    ``write_time`` (microseconds), ``hits`` and ``ttl_s`` are the digits of a
+    mixed-radix number, so ``max`` of it is the last write, decided the way
+    the store decides (greatest write time, ties to the larger count). A
+    single decimal keeps the aggregate a hash aggregate; a ``max`` over a
+    struct would fall back to sorting.
+    """
+    wt = F.unix_micros(write_time).cast("decimal(38,0)")
+    return (wt * _dec(_RADIX) + _rank(hits)) * _dec(_RADIX) + _rank(ttl_s)
+
+
+def _unrank(digit: Column) -> Column:
+    return F.when(digit == 0, F.lit(None).cast("int")).otherwise((digit - (2**31 + 1)).cast("int"))
+
+
+def decode_write_order(order: Column) -> dict:
+    """``write_time``, ``hits`` and ``ttl_s`` back from ``write_order``."""
+    low = F.pmod(order, _dec(_RADIX))
+    pair = F.pmod(order, _dec(_RADIX * _RADIX))
+    hits = ((pair - low) / _dec(_RADIX)).cast("long")
+    micros = ((order - pair) / _dec(_RADIX * _RADIX)).cast("long")
+    return {
+        "hits": _unrank(hits),
+        "write_time": F.timestamp_micros(micros),
+        "ttl_s": _unrank(low.cast("long")),
+    }
+
+
 def resolve_writes(writes: DataFrame, as_of=None) -> DataFrame:
     """The last write per (metric, series_key, stamp), among writes up to ``as_of``.
 
@@ -37,8 +82,11 @@ def resolve_writes(writes: DataFrame, as_of=None) -> DataFrame:
     """
     if as_of is not None:
         writes = writes.where(F.col("write_time") <= instant_lit(as_of))
-    last = F.max(F.struct("write_time", "hits", "ttl_s")).alias("w")
-    return writes.groupBy(*STORE_KEY).agg(last).select(*STORE_KEY, "w.hits", "w.write_time", "w.ttl_s")
+    last = F.max(write_order(F.col("write_time"), F.col("hits"), F.col("ttl_s"))).alias("_order")
+    decoded = decode_write_order(F.col("_order"))
+    return writes.groupBy(*STORE_KEY).agg(last).select(
+        *STORE_KEY, decoded["hits"].alias("hits"), decoded["write_time"].alias("write_time"), decoded["ttl_s"].alias("ttl_s")
+    )
 
 
 def with_expiry(resolved: DataFrame) -> DataFrame:
@@ -63,10 +111,12 @@ def live_rows(writes: DataFrame, as_of) -> DataFrame:
 
 
 def latest_rows(live: DataFrame) -> DataFrame:
-    """Per (metric, series_key): the live row with the greatest stamp and that row's count."""
-    newest = F.max(F.struct("stamp", "count")).alias("l")
-    return live.groupBy("metric", "series_key").agg(newest).select(
-        "metric", "series_key", "l.stamp", "l.count"
+    """Per (metric, series_key): the live row with the greatest stamp and that row's count.
+
+    A key has one live row per stamp, so ``max_by`` over the stamp is exact.
+    """
+    return live.groupBy("metric", "series_key").agg(
+        F.max("stamp").alias("stamp"), F.max_by("count", "stamp").alias("count")
     )
 
 

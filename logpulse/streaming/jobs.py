@@ -140,13 +140,14 @@ def read_store(spark: SparkSession, store_root: str, retention_s: int = RETENTIO
     retention). Readers at a given time filter on ``expires_at``.
     """
     log = spark.read.schema("series_key string, ts_s long, count long, batch_id long, metric string").parquet(store_root)
-    last = log.groupBy("metric", "series_key", "ts_s").agg(F.max(F.struct("batch_id", "count")).alias("w"))
+    # A key is written at most once per batch, so the batch id orders its writes.
+    last = log.groupBy("metric", "series_key", "ts_s").agg(F.max_by("count", "batch_id").alias("count"))
     ts = F.timestamp_seconds(F.col("ts_s"))
     return last.select(
         "metric",
         "series_key",
         ts.alias("timestamp"),
-        F.col("w.count").alias("count"),
+        "count",
         (ts + F.make_dt_interval(secs=F.lit(retention_s))).alias("expires_at"),
     )
 

@@ -129,3 +129,22 @@ def test_metric_tables_restore_key_types(spark, sf0001):
     assert set(tables) == {"searches", "orders", "countries", "requests", "os", "browsers"}
     assert dict(tables["requests"].dtypes)["response_code"] == "int"
     assert spark.sql("SELECT DISTINCT id FROM metric_orders").collect()[0].id == 0
+
+
+def test_write_order_round_trips_and_orders(spark):
+    from pyspark.sql import functions as F
+
+    rows = [
+        (at(0, 0.123456), 5, 3600),
+        (dt.datetime(1960, 1, 1, tzinfo=dt.timezone.utc), None, None),
+        (dt.datetime(2099, 12, 31, 23, 59, 59, 999999, tzinfo=dt.timezone.utc), -(2**31), 2**31 - 1),
+        (at(0, 0.123456), 5, None),
+        (at(0, 0.123456), None, 7200),
+    ]
+    df = spark.createDataFrame(rows, "w timestamp, h int, t int")
+    order = st.write_order(F.col("w"), F.col("h"), F.col("t"))
+    d = st.decode_write_order(order)
+    out = df.select("w", "h", "t", order.alias("k"), d["write_time"].alias("w2"), d["hits"].alias("h2"), d["ttl_s"].alias("t2")).collect()
+    assert all((r.w, r.h, r.t) == (r.w2, r.h2, r.t2) for r in out)
+    by_key = [(r.w, r.h is None, r.h, r.t is None, r.t) for r in sorted(out, key=lambda r: r.k)]
+    assert by_key == sorted(by_key, key=lambda x: (x[0], not x[1], x[2] or 0, not x[3], x[4] or 0))
