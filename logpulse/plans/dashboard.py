@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from logpulse.config import DEFAULT_AS_OF, FRESHNESS_SECONDS, METRICS
 from logpulse.operators import panels as pn
 from logpulse.operators import store as st
-from logpulse.session import instant_lit, run_dir, shared_dir, use_utc
+from logpulse.session import instant_lit, run_dir, stage_table, use_utc
 from logpulse.sources.tables import dimension, read_table
 
 
@@ -203,11 +203,10 @@ def feed_from_latest(latest: DataFrame, series: DataFrame, regions: DataFrame) -
 def panel_feed(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each panel's snapshot at ``as_of`` packed as one JSON payload.
 
-    The live store is read once: its latest rows are checkpointed to the
-    shared checkpoint folder (one row per key) and all six panels read them.
+    The live store is read once: its latest rows (one per key) are staged as
+    a table in the shared checkpoint folder and all six panels read them.
     """
-    shared_dir(spark)
-    latest = _latest(spark, folder, as_of).checkpoint(eager=True)
+    latest = stage_table(_latest(spark, folder, as_of), "feed-latest")
     return feed_from_latest(latest, read_table(spark, folder, "series_config"), read_table(spark, folder, "map_regions"))
 
 

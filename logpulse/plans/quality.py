@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logpulse.session import use_utc
+from logpulse.session import stage_table, use_utc
 from logpulse.sources.logs import message_records, parsed_messages
 from logpulse.sources.messages import read_messages
 from logpulse.sources.tables import table_path
@@ -56,9 +56,9 @@ def late_lines(records: DataFrame, lateness_s: int = 7200, bucket_s: int = 60) -
     more than one arrival bucket: records are shuffled by arrival bucket;
     inside a bucket a running maximum covers earlier arrivals, and a small
     table of one maximum per bucket, scanned in bucket order, covers the
-    earlier buckets. That table and the per-record pass each read the
-    records, so the input is parsed twice; holding the parsed records
-    instead would cost a write of every record.
+    earlier buckets. Both read the same records, so callers should pass a
+    materialised input (``late_line_report`` stages the four columns it
+    needs) rather than one that re-parses the log text per read.
     """
     us = F.unix_micros("arrival_time")
     bucketed = records.withColumn("_b", F.floor(us / F.lit(bucket_s * 1_000_000))).withColumn("_us", us)
@@ -90,6 +90,13 @@ def late_lines(records: DataFrame, lateness_s: int = 7200, bucket_s: int = 60) -
 
 
 def late_line_report(spark: SparkSession, folder: str, lateness_s: int = 7200) -> DataFrame:
-    """Records that arrived later than ``lateness_s`` behind the event time already seen."""
+    """Records that arrived later than ``lateness_s`` behind the event time already seen.
+
+    The parse runs once: the four columns the report needs (about 32 bytes a
+    record) are staged as a table in the shared checkpoint folder, which is
+    far cheaper than parsing the log text a second time.
+    """
     use_utc(spark)
-    return late_lines(message_records(spark, folder), lateness_s)
+    cols = ("topic_partition", "msg_offset", "event_time", "arrival_time")
+    records = stage_table(message_records(spark, folder).select(*cols), "late-lines-input")
+    return late_lines(records, lateness_s)

@@ -80,3 +80,16 @@ def remove_run_dir(path: str) -> None:
         fs.delete_dir(inner)
     else:
         shutil.rmtree(path.removeprefix("file:"), ignore_errors=True)
+
+
+def stage_table(df, name: str):
+    """Write ``df`` once as Parquet under the shared folder and return a read of it.
+
+    Used where a plan would otherwise compute the same input twice: the
+    write runs the plan a single time (``DataFrame.checkpoint`` would run it
+    once for its count and again to save it), and the result survives the
+    loss of an executor.
+    """
+    path = f"{run_dir(df.sparkSession, name)}/table"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
