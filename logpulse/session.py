@@ -58,6 +58,17 @@ def shared_dir(spark: SparkSession) -> str:
 _CREATED: set[str] = set()
 
 
+def ensure_dir(path: str) -> None:
+    """Create a folder (local or on a remote file system) if it is absent."""
+    if "://" in path and not path.startswith("file:"):
+        import pyarrow.fs as pafs
+
+        fs, inner = pafs.FileSystem.from_uri(path)
+        fs.create_dir(inner, recursive=True)
+    else:
+        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, empty subfolder of the shared folder for one job run."""
     base = shared_dir(spark).rstrip("/")

@@ -20,8 +20,6 @@ zero fill runs as a periodic batch step (``fill_order_zeros``).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +27,7 @@ from logpulse.config import METRICS, RETENTION_SECONDS, STREAM_LATENESS_SECONDS,
 from logpulse.operators.metrics import metric_events, order_zero_rows
 from logpulse.operators.parse import parse_lines
 from logpulse.schemas import RECORD_COLUMNS
+from logpulse.session import ensure_dir
 from logpulse.sources.messages import decode_value
 from logpulse.streaming.write_log import WriteLogSink, append_rows
 
@@ -102,11 +101,8 @@ def read_quarantine(spark: SparkSession, parsed_dir: str) -> DataFrame:
 
 def create_metric_tables(store_root: str) -> None:
     """Create the six metric tables (write-log folders) if they are absent."""
-    if "://" in store_root and not store_root.startswith("file:"):
-        return
-    base = store_root.removeprefix("file:")
     for metric in METRICS:
-        os.makedirs(f"{base}/metric={metric}", exist_ok=True)
+        ensure_dir(f"{store_root}/metric={metric}")
 
 
 def count_metrics(
@@ -204,6 +200,7 @@ def access_metrics(
         "count_checkpoint": f"{root}/checkpoints/count",
     }
     create_metric_tables(paths["store"])
+    ensure_dir(paths["parsed"])
     ingest = ingest_records(messages, paths["parsed"], paths["ingest_checkpoint"], available_now)
     reader = spark.readStream.schema(parsed_messages(messages).schema)
     if record_files_per_trigger:

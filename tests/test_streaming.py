@@ -118,3 +118,24 @@ def test_windows_rewritten_across_micro_batches_keep_their_last_count(spark, sf0
     batch = metric_rows_with_order_zeros(metric_rows(recs, rules))
     stream = jobs.read_store(spark, paths["store"]).drop("expires_at")
     assert stream.exceptAll(batch).count() == 0 and batch.exceptAll(stream).count() == 0
+
+
+def test_continuous_mode_counts_while_running(spark, sf0001):
+    import time
+
+    msgs = spark.read.parquet(f"{sf0001}/log_messages.parquet")
+    rules = spark.read.parquet(f"{sf0001}/agent_rules.parquet")
+    recs = split_rejects(parse_lines(message_lines(msgs), "line"))
+    expected = metric_rows(recs, rules).count()
+    root = run_dir(spark, "stream-continuous")
+    land(msgs, f"{root}/inbox")
+    paths = jobs.access_metrics(spark, stream_messages(spark, f"{root}/inbox"), rules, f"{root}/job", available_now=False)
+    ingest, counting = paths["queries"]
+    try:
+        deadline = time.time() + 180
+        while time.time() < deadline and jobs.read_store(spark, paths["store"]).count() < expected:
+            time.sleep(2)
+    finally:
+        ingest.stop()
+        counting.stop()
+    assert jobs.read_store(spark, paths["store"]).count() == expected
