@@ -17,7 +17,7 @@ from logpulse.sources.tables import read_table, table_path
 from logpulse.streaming import jobs
 
 
-def landed_message_stream(spark: SparkSession, folder: str) -> DataFrame:
+def _landed_message_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream ``log_messages``: a folder of files, or one file among other tables."""
     path = table_path(folder, "log_messages")
     slots = spark.sparkContext.defaultParallelism
@@ -30,7 +30,7 @@ def log_stream_source(spark: SparkSession, folder: str, root: str | None = None)
     """Every message once, decoded, as captured by a checkpointed stream."""
     use_utc(spark)
     root = root or run_dir(spark, "message-capture")
-    jobs.capture_messages(landed_message_stream(spark, folder), f"{root}/messages", f"{root}/checkpoint")
+    jobs.capture_messages(_landed_message_stream(spark, folder), f"{root}/messages", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/messages").select("topic", "topic_partition", "msg_offset", "arrival_time", "value")
 
 
@@ -38,7 +38,7 @@ def stream_access_records(spark: SparkSession, folder: str, root: str | None = N
     """Records table written by the ingest stream (rejects go to its quarantine)."""
     use_utc(spark)
     root = root or run_dir(spark, "access-records")
-    jobs.ingest_records(landed_message_stream(spark, folder), f"{root}/parsed", f"{root}/checkpoint")
+    jobs.ingest_records(_landed_message_stream(spark, folder), f"{root}/parsed", f"{root}/checkpoint")
     return jobs.read_records(spark, f"{root}/parsed").select("topic_partition", "msg_offset", *RECORD_COLUMNS)
 
 
@@ -48,5 +48,5 @@ def stream_access_metrics(spark: SparkSession, folder: str, root: str | None = N
     jobs.use_rocksdb_state(spark)
     root = root or run_dir(spark, "access-metrics")
     rules = read_table(spark, folder, "agent_rules")
-    paths = jobs.access_metrics(spark, landed_message_stream(spark, folder), rules, root)
+    paths = jobs.access_metrics(spark, _landed_message_stream(spark, folder), rules, root)
     return jobs.read_store(spark, paths["store"])

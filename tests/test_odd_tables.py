@@ -1,26 +1,18 @@
-"""Jobs run without error on the small tables with nulls, repeats and repeated keys."""
+"""Every job runs on the small tables with nulls, repeated rows and repeated keys."""
 
 import os
 
 import pytest
 
-from logpulse.plans import counts, dashboard, quality, records, replay, store_jobs
+from logpulse.__main__ import jobs
 
 ODD = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-
-JOBS = [
-    records.parse_access_log, records.parse_log_time, records.numeric_fields, records.browser_family,
-    records.format_log_lines, counts.metric_rows, counts.orders_per_window, counts.top_keywords_per_window,
-    counts.unmapped_countries, counts.heavy_hitter_keywords, quality.reject_summary, quality.repeated_deliveries,
-    quality.late_line_report, dashboard.panel_feed, dashboard.metric_history, dashboard.share_of_total,
-    replay.snapshot_history, replay.viewer_local_history, store_jobs.metric_upsert, store_jobs.backfill_access_metrics,
-    store_jobs.orders_store_zero_fill,
-]
+JOBS = jobs()
 
 
 @pytest.mark.skipif(not os.path.isdir(ODD), reason="no odd tables")
-@pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
-def test_job_runs_on_odd_tables(spark, job):
-    df = job(spark, ODD)
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_runs_on_odd_tables(spark, name):
+    df = JOBS[name](spark, ODD)
     df.collect()
     assert df.columns
