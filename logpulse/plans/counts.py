@@ -205,7 +205,7 @@ def status_class_share_per_window(spark: SparkSession, folder: str) -> DataFrame
     from logpulse.operators.store import share_of_total
 
     recs = _records(spark, folder)
-    cls = F.concat(F.substring(F.lpad(F.col("response_code").cast("string"), 3, "0"), 1, 1), F.lit("xx"))
+    cls = _status_class(F.col("response_code"))
     counted = (
         recs.select(cls.alias("status_class"), window_end(F.col("event_time")).alias("timestamp"))
         .groupBy("status_class", "timestamp")
@@ -231,3 +231,47 @@ def top_hosts_per_hour(spark: SparkSession, folder: str, k: int = 5) -> DataFram
         .where(F.col("rank") <= k)
         .select("timestamp", "rank", "host", "lines")
     )
+
+
+def _status_class(code):
+    return F.concat(F.substring(F.lpad(code.cast("string"), 3, "0"), 1, 1), F.lit("xx"))
+
+
+def conversion_per_window(spark: SparkSession, folder: str) -> DataFrame:
+    """The shop funnel per minute: searches, item views, checkouts and their ratios.
+
+    Searches are counted as in ``searches_per_window``, item views are
+    requests whose path is exactly ``/store/item``, checkouts as in
+    ``orders_per_window``. ``view_rate`` = item views / searches and
+    ``checkout_rate`` = checkouts / item views, rounded to four decimals, NULL
+    for a zero denominator. One aggregate over the records.
+    """
+    from logpulse.functions.endpoint import is_search, search_keyword
+
+    recs = _records(spark, folder)
+    endpoint = F.col("endpoint")
+    counted = recs.groupBy(window_end(F.col("event_time")).alias("timestamp")).agg(
+        F.count_if(is_search(endpoint) & (search_keyword(endpoint) != "")).alias("searches"),
+        F.count_if(F.coalesce(path_of(endpoint) == "/store/item", F.lit(False))).alias("item_views"),
+        F.count_if(is_checkout(endpoint)).alias("checkouts"),
+    )
+
+    def rate(num, den):
+        return F.round(F.try_divide(F.col(num).cast("double"), F.col(den).cast("double")), 4)
+
+    return counted.select(
+        "timestamp", "searches", "item_views", "checkouts",
+        rate("item_views", "searches").alias("view_rate"),
+        rate("checkouts", "item_views").alias("checkout_rate"),
+    )
+
+
+def bytes_served_per_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and bytes served per minute and response class (``2xx`` ... ``5xx``).
+
+    A size of ``-`` counts as 0 bytes, as the parser reads it.
+    """
+    recs = _records(spark, folder)
+    return recs.groupBy(
+        _status_class(F.col("response_code")).alias("status_class"), window_end(F.col("event_time")).alias("timestamp")
+    ).agg(F.count(F.lit(1)).alias("requests"), F.sum("content_size").alias("bytes"))
