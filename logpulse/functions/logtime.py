@@ -56,7 +56,10 @@ def parse_time_frame(df: DataFrame, text_col: str, keep=()) -> DataFrame:
     text = F.col(text_col)
     rewritten = F.regexp_replace(text, TIME_PATTERN, sep.join(f"${i}" for i in range(1, 10)))
     staged = df.select(*keep, text.alias(text_col), F.inline(F.array(F.struct(rewritten.alias("_rw")))))
-    parts = F.when(F.col("_rw") != F.col(text_col), F.split(F.col("_rw"), sep, -1))
+    staged = staged.select(
+        *keep, text_col, F.when(F.col("_rw") != F.col(text_col), F.split(F.col("_rw"), sep, -1)).alias("_parts")
+    )
+    parts = F.col("_parts")
     typed = staged.select(
         *keep,
         text_col,

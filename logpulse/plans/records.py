@@ -57,9 +57,11 @@ def parse_log_time(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     lines = _lines(spark, folder)
     text = logtime.bracket_text(F.col("line"))
-    texts = lines.select("topic_partition", "msg_offset", text.alias("time_text")).where(
-        F.col("time_text").isNotNull()
-    )
+    # A generator keeps the filter below from being pushed into the scan,
+    # ahead of the spread over task slots.
+    texts = lines.select(
+        "topic_partition", "msg_offset", F.inline(F.array(F.struct(text.alias("time_text"))))
+    ).where(F.col("time_text").isNotNull())
     return logtime.parse_time_frame(texts, "time_text", keep=("topic_partition", "msg_offset"))
 
 

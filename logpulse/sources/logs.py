@@ -27,9 +27,10 @@ def clean_archive_lines(archive: DataFrame) -> DataFrame:
     """Archive lines ready to parse, with header lines flagged.
 
     One leading byte-order mark and one trailing carriage return are removed;
-    a line then starting with ``#`` is a header (``is_header``).
+    a line then starting with ``#`` is a header (``is_header``). The cleaned
+    line comes out of a one-row generator, so a filter on it stays after any
+    spread of the scan over task slots instead of being pushed into the scan.
     """
     line = F.regexp_replace(F.regexp_replace(F.col("line"), r"^\x{FEFF}", ""), r"\r\z", "")
-    return archive.select(
-        "file_name", "line_no", line.alias("line")
-    ).withColumn("is_header", F.startswith(F.col("line"), F.lit("#")))
+    cleaned = archive.select("file_name", "line_no", F.inline(F.array(F.struct(line.alias("line")))))
+    return cleaned.withColumn("is_header", F.startswith(F.col("line"), F.lit("#")))
