@@ -19,9 +19,6 @@ from pyspark import cloudpickle
 # spares every executor from having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LOG_COLUMNS = ("metric", "series_key", "ts_s", "count")
-
-
 def _filesystem(root: str):
     import pyarrow.fs as pafs
 
