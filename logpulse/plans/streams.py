@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from logpulse.schemas import RECORD_COLUMNS
-from logpulse.session import run_dir, use_utc
+from logpulse.session import run_dir, task_slots, use_utc
 from logpulse.sources.messages import stream_messages
 from logpulse.sources.tables import read_table, table_path
 from logpulse.streaming import jobs
@@ -20,7 +20,7 @@ from logpulse.streaming import jobs
 def _landed_message_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream ``log_messages``: a folder of files, or one file among other tables."""
     path = table_path(folder, "log_messages")
-    slots = spark.sparkContext.defaultParallelism
+    slots = task_slots(spark)
     if "://" in path or os.path.isdir(path):
         return stream_messages(spark, path, spread_to=slots)
     return stream_messages(spark, folder, file_glob="log_messages.parquet", spread_to=slots)

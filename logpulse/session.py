@@ -35,6 +35,22 @@ def instant_lit(value) -> Column:
     return F.lit(instant(value))
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None where the session has none (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def task_slots(spark: SparkSession) -> int:
+    """Tasks the cluster runs at once (the shuffle partition count without a context)."""
+    sc = _context(spark)
+    if sc is not None:
+        return sc.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
@@ -43,15 +59,15 @@ def shared_dir(spark: SparkSession) -> str:
     neither gets a fresh private folder, as tests do.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
+    sc = _context(spark)
+    if not base and sc is not None:
+        base = sc.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if sc is None or not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         base = tempfile.mkdtemp(prefix="logpulse-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir() or base
+        sc.setCheckpointDir(base)
+        base = sc.getCheckpointDir() or base
     return base
 
 

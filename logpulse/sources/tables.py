@@ -24,8 +24,14 @@ def spread(df: DataFrame) -> DataFrame:
     A large landed table already splits into many scan tasks and is returned
     as it is; a single unsplittable file would otherwise parse on one core.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    from logpulse.session import task_slots
+
+    slots = task_slots(df.sparkSession)
+    try:
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # no RDD view (Spark Connect): leave the scan as planned
+    if partitions < slots:
         return df.repartition(slots)
     return df
 
