@@ -6,7 +6,7 @@ import datetime as dt
 
 from logpulse.schemas import MESSAGE_SCHEMA
 
-# A well-formed line; tests derive variants from it by changing one part.
+# A made-up, well-formed log line; tests derive variants from it by changing one part.
 BASE = (
     'se 10.0.0.8 - - [01/Jan/2024:00:00:07 +0000] "GET /store/search?name=boots HTTP/1.1" 200 5012 "Firefox/81.0"'
 )

@@ -20,6 +20,7 @@ def with_part(old, new):
     return BASE.replace(old, new)
 
 
+# Made-up damaged lines, one change each to the well-formed line.
 @pytest.mark.parametrize(
     "line, reason",
     [
@@ -82,6 +83,7 @@ def test_agent_fields(spark):
 
 
 def test_invalid_utf8_is_replaced_per_byte(spark):
+    # Deliberately corrupted bytes, made up for this test.
     raw = BASE.encode().replace(b"10.0.0.8", b"10.0\xff\xfe.8")
     row = parse_one(spark, raw)
     assert row.reject_reason is None

@@ -17,7 +17,7 @@ def at(minutes=0, seconds=0):
 
 
 def writes(spark, rows):
-    """rows: (metric, key, stamp, hits, write_time, ttl)."""
+    """A made-up store write log; rows: (metric, key, stamp, hits, write_time, ttl)."""
     return spark.createDataFrame(rows, METRIC_WRITE_SCHEMA)
 
 
