@@ -33,6 +33,7 @@ def test_payloads_match_panels(spark, sf001):
 
 
 def test_empty_store_gives_six_empty_payloads(spark, tmp_path):
+    # Made-up tables: an empty store, one chart series and one region.
     folder = str(tmp_path)
     schema = "metric string, series_key string, stamp timestamp, hits int, write_time timestamp, ttl_s int"
     spark.createDataFrame([], schema).write.parquet(f"{folder}/metric_writes.parquet")

@@ -35,6 +35,7 @@ def test_query_param(spark):
 
 
 def test_family_rules_first_match_wins(spark):
+    # A made-up rule table and agents, in the shape of the real ones.
     rules = spark.createDataFrame(
         [
             (1, "browser", 10, "Mobile Safari/537.36", "Chrome Mobile"),
