@@ -139,3 +139,35 @@ def test_continuous_mode_counts_while_running(spark, sf0001):
         ingest.stop()
         counting.stop()
     assert jobs.read_store(spark, paths["store"]).count() == expected
+
+
+def test_stop_while_running_then_resume_equals_batch(spark, sf001):
+    import time
+
+    msgs = spark.read.parquet(f"{sf001}/log_messages.parquet")
+    rules = spark.read.parquet(f"{sf001}/agent_rules.parquet")
+    root = run_dir(spark, "stream-stop")
+    inbox = f"{root}/inbox"
+    cuts = msgs.agg(F.percentile_approx("arrival_time", [0.25, 0.5, 0.75])).first()[0]
+    t = F.col("arrival_time")
+    bounds = [None, *cuts, None]
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = msgs
+        if lo is not None:
+            part = part.where(t >= lo)
+        if hi is not None:
+            part = part.where(t < hi)
+        land(part, inbox)
+    source = stream_messages(spark, inbox, max_files_per_trigger=1)
+    paths = jobs.access_metrics(spark, source, rules, f"{root}/job", available_now=False, record_files_per_trigger=1)
+    ingest, counting = paths["queries"]
+    deadline = time.time() + 120
+    while time.time() < deadline and not [p for p in counting.recentProgress if p["numInputRows"] > 0]:
+        time.sleep(0.5)
+    ingest.stop()
+    counting.stop()
+    paths = jobs.access_metrics(spark, stream_messages(spark, inbox, max_files_per_trigger=1), rules, f"{root}/job")
+    recs = split_rejects(parse_lines(message_lines(msgs), "line"))
+    batch = metric_rows_with_order_zeros(metric_rows(recs, rules))
+    stream = jobs.read_store(spark, paths["store"]).drop("expires_at")
+    assert stream.exceptAll(batch).count() == 0 and batch.exceptAll(stream).count() == 0
