@@ -38,4 +38,4 @@ def replace_partitions(spark: SparkSession, content: DataFrame, table: str, part
         .partitionBy(*partition_cols)
         .parquet(table)
     )
-    remove_run_dir(stage)
+    remove_run_dir(spark, stage)

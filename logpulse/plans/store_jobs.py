@@ -122,7 +122,7 @@ def backfill(spark: SparkSession, archive: DataFrame, rules: DataFrame, table: s
         "file_name", "line_no", "raw", "reject_reason", F.col("file_name").alias("source_file")
     )
     replace_partitions(spark, rejects, quarantine, ("source_file",))
-    remove_run_dir(stage_dir)
+    remove_run_dir(spark, stage_dir)
 
 
 def backfill_access_metrics(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

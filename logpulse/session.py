@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
 import datetime as dt
-import os
-import shutil
 import tempfile
 import uuid
 
@@ -74,39 +73,44 @@ def shared_dir(spark: SparkSession) -> str:
 _CREATED: set[str] = set()
 
 
-def ensure_dir(path: str) -> None:
-    """Create a folder (local or on a remote file system) if it is absent."""
-    if "://" in path and not path.startswith("file:"):
-        import pyarrow.fs as pafs
+def _hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop path and the file system that Spark itself would use for it."""
+    sc = spark.sparkContext
+    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration())
 
-        fs, inner = pafs.FileSystem.from_uri(path)
-        fs.create_dir(inner, recursive=True)
-    else:
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme: one without a scheme is on Spark's default file system.
+
+    Code that opens files outside Spark needs this, or it would take such a
+    path for a folder of its own machine.
+    """
+    hadoop_path, fs = _hadoop_path(spark, path)
+    full = fs.makeQualified(hadoop_path).toString()
+    return full.replace("file:/", "file:///", 1) if full.startswith("file:/") and "://" not in full else full
+
+
+def ensure_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder, on whatever file system its path names, if it is absent."""
+    hadoop_path, fs = _hadoop_path(spark, path)
+    fs.mkdirs(hadoop_path)
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, empty subfolder of the shared folder for one job run."""
-    base = shared_dir(spark).rstrip("/")
-    path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    path = f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    ensure_dir(spark, path)
     _CREATED.add(path)
     return path
 
 
-def remove_run_dir(path: str) -> None:
+def remove_run_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder made by ``run_dir`` in this process; any other path is left alone."""
-    if path not in _CREATED:
-        return
-    _CREATED.discard(path)
-    if "://" in path and not path.startswith("file:"):
-        import pyarrow.fs as pafs
-
-        fs, inner = pafs.FileSystem.from_uri(path)
-        fs.delete_dir(inner)
-    else:
-        shutil.rmtree(path.removeprefix("file:"), ignore_errors=True)
+    if path in _CREATED:
+        _CREATED.discard(path)
+        hadoop_path, fs = _hadoop_path(spark, path)
+        fs.delete(hadoop_path, True)
 
 
 def stage_table(df, name: str):
@@ -115,8 +119,26 @@ def stage_table(df, name: str):
     Used where a plan would otherwise compute the same input twice: the
     write runs the plan a single time (``DataFrame.checkpoint`` would run it
     once for its count and again to save it), and the result survives the
-    loss of an executor.
+    loss of an executor. ``release`` deletes the files once nothing reads
+    them any more; those never released go when the session's process ends.
     """
-    path = f"{run_dir(df.sparkSession, name)}/table"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    folder = run_dir(spark, name)
+    df.write.mode("overwrite").parquet(f"{folder}/table")
+    staged = spark.read.schema(df.schema).parquet(f"{folder}/table")
+    staged.staged_in = folder
+    atexit.register(_remove_quietly, spark, folder)
+    return staged
+
+
+def release(*staged) -> None:
+    """Delete the files of tables made by ``stage_table``."""
+    for df in staged:
+        remove_run_dir(df.sparkSession, df.staged_in)
+
+
+def _remove_quietly(spark: SparkSession, folder: str) -> None:
+    try:
+        remove_run_dir(spark, folder)
+    except Exception:  # the session was stopped before the process ended
+        pass

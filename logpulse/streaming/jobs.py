@@ -27,7 +27,7 @@ from logpulse.config import METRICS, RETENTION_SECONDS, STREAM_LATENESS_SECONDS,
 from logpulse.operators.metrics import metric_events, order_zero_rows
 from logpulse.operators.parse import parse_lines
 from logpulse.schemas import RECORD_COLUMNS
-from logpulse.session import ensure_dir
+from logpulse.session import ensure_dir, qualified
 from logpulse.sources.messages import decode_value
 from logpulse.streaming.write_log import WriteLogSink, append_rows
 
@@ -99,10 +99,10 @@ def read_quarantine(spark: SparkSession, parsed_dir: str) -> DataFrame:
     return spark.read.parquet(parsed_dir).where(F.col("outcome") == "reject").select(*RECORD_KEEP, "raw", "reject_reason")
 
 
-def create_metric_tables(store_root: str) -> None:
+def create_metric_tables(spark: SparkSession, store_root: str) -> None:
     """Create the six metric tables (write-log folders) if they are absent."""
     for metric in METRICS:
-        ensure_dir(f"{store_root}/metric={metric}")
+        ensure_dir(spark, f"{store_root}/metric={metric}")
 
 
 def count_metrics(
@@ -123,7 +123,7 @@ def count_metrics(
     )
     writer = (
         counts.writeStream.outputMode("update")
-        .foreach(WriteLogSink(store_root))
+        .foreach(WriteLogSink(qualified(records.sparkSession, store_root)))
         .option("checkpointLocation", checkpoint)
     )
     return _finish(_trigger(writer, available_now).start(), available_now)
@@ -148,19 +148,19 @@ def read_store(spark: SparkSession, store_root: str, retention_s: int = RETENTIO
     )
 
 
+#: Stream batches are numbered from 0.
+ZERO_FILL_BATCH = -1
+
+
 def fill_order_zeros(spark: SparkSession, store_root: str) -> None:
     """Write zero orders rows for closed windows the stream had no checkout in.
 
-    They are written as part of the newest batch, so any later stream batch
-    that counts a late checkout for such a window replaces the zero.
+    They carry a batch id below every stream batch's, so a count of the same
+    window, written before or after the zero, always wins.
     """
-    log = spark.read.schema("series_key string, ts_s long, count long, batch_id long, metric string").parquet(store_root)
-    newest = log.agg(F.max("batch_id")).first()[0]
-    if newest is None:
-        return
     rows = read_store(spark, store_root).select("metric", "series_key", "timestamp", "count")
     zeros = order_zero_rows(rows)
-    append_rows(spark, zeros.select("metric", "series_key", F.unix_seconds("timestamp").alias("ts_s"), "count"), store_root, newest)
+    append_rows(spark, zeros.select("metric", "series_key", F.unix_seconds("timestamp").alias("ts_s"), "count"), store_root, ZERO_FILL_BATCH)
 
 
 def compact_store(spark: SparkSession, store_root: str, out_dir: str, as_of, retention_s: int = RETENTION_SECONDS) -> DataFrame:
@@ -199,8 +199,8 @@ def access_metrics(
         "ingest_checkpoint": f"{root}/checkpoints/ingest",
         "count_checkpoint": f"{root}/checkpoints/count",
     }
-    create_metric_tables(paths["store"])
-    ensure_dir(paths["parsed"])
+    create_metric_tables(spark, paths["store"])
+    ensure_dir(spark, paths["parsed"])
     ingest = ingest_records(messages, paths["parsed"], paths["ingest_checkpoint"], available_now)
     reader = spark.readStream.schema(parsed_messages(messages).schema)
     if record_files_per_trigger:
