@@ -8,7 +8,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Rows that Spark hands to a Python task at once: texts are long, and Spark's default of 10,000 rows can take gigabytes.
+BATCH_ROWS = 1000
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table, with batches for Python tasks that suit rows of whole texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
