@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 #: Rows that Spark hands to a Python task at once: texts are long, and Spark's default of 10,000 rows can take gigabytes.
@@ -82,3 +83,13 @@ class WordMemo:
         if not len(at):
             return np.zeros(0, np.int32), at
         return gather_runs(self.pool, self.starts[at], self.lengths[at]), self.lengths[at]
+
+
+def in_fold(key: str, folds: int, fold: int):
+    """Whether a row's key, as text, falls into one fold by its CRC-32; false for a null key."""
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % folds == fold, F.lit(False))
+
+
+def hash_sample(df: DataFrame, key: str, share) -> DataFrame:
+    """About this share of the rows, the same ones on every run: those whose key hashes lowest."""
+    return df.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1_000_000)) < F.lit(1_000_000) * share)
