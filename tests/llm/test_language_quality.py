@@ -5,7 +5,7 @@ import pytest
 
 from logpulse.llm.common import table, tokenizer_file
 from logpulse.llm.language import Lattice, document_languages, fit_languages, identify_languages, short_pieces
-from logpulse.llm.quality import document_quality, features, fit_preferences
+from logpulse.llm.ranking import document_quality, features, fit_preferences
 from tests.conftest import data_dir
 
 
