@@ -46,6 +46,21 @@ def chunks(texts: list[str], characters: int = 1_000_000):
         yield texts[start:]
 
 
+class Growing:
+    """A numpy array that rows can be added to at little cost."""
+
+    def __init__(self, rows: np.ndarray):
+        self.rows, self.size = rows, len(rows)
+
+    def add(self, rows: np.ndarray) -> None:
+        if self.size + len(rows) > len(self.rows):
+            wider = np.empty((2 * (self.size + len(rows)), *self.rows.shape[1:]), self.rows.dtype)
+            wider[: self.size] = self.rows[: self.size]
+            self.rows = wider
+        self.rows[self.size : self.size + len(rows)] = rows
+        self.size += len(rows)
+
+
 class WordMemo:
     """Results computed once for each distinct word a task meets.
 
@@ -56,33 +71,25 @@ class WordMemo:
 
     def __init__(self, compute, limit: int = 300_000):
         self.compute, self.limit = compute, limit
-        self._clear()
-
-    def _clear(self):
         self.index: dict = {}
-        self.pool, self.starts, self.lengths = None, np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def positions(self, words: list) -> np.ndarray:
-        """For each word, its place in ``starts`` and ``lengths``."""
+    def runs(self, words: list) -> tuple[np.ndarray, np.ndarray]:
+        """The words' results end to end, and the length of each."""
         if len(self.index) > self.limit:
-            self._clear()
+            self.index = {}
         index = self.index
         new = list(set(words).difference(index))
-        if new:
+        if new or not index:
             values, lengths = self.compute(new)
-            base = len(self.pool) if self.pool is not None else 0
-            self.pool = values if self.pool is None else np.concatenate([self.pool, values])
-            self.starts = np.concatenate([self.starts, base + np.cumsum(lengths) - lengths])
-            self.lengths = np.concatenate([self.lengths, lengths])
+            if not index:
+                self.pool, self.starts, self.lengths = Growing(values[:0]), Growing(np.zeros(0, np.int64)), Growing(np.zeros(0, np.int64))
+            self.starts.add(self.pool.size + np.cumsum(lengths) - lengths)
+            self.pool.add(values)
+            self.lengths.add(lengths)
             index.update(zip(new, range(len(index), len(index) + len(new)), strict=True))
-        return np.fromiter(map(index.__getitem__, words), np.int64, len(words))
-
-    def runs(self, words: list) -> tuple[np.ndarray, np.ndarray]:
-        """The words' results end to end, and the length of each."""
-        at = self.positions(words)
-        if not len(at):
-            return np.zeros(0, np.int32), at
-        return gather_runs(self.pool, self.starts[at], self.lengths[at]), self.lengths[at]
+        at = np.fromiter(map(index.__getitem__, words), np.int64, len(words))
+        lengths = self.lengths.rows[at]
+        return gather_runs(self.pool.rows, self.starts.rows[at], lengths), lengths
 
 
 def in_fold(key: str, folds: int, fold: int):

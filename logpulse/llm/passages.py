@@ -60,10 +60,9 @@ def runs_of_windows(words: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     least = _sliding(np.minimum, groups, span)
     start = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
     count = np.diff(np.r_[start, len(least)])
-    # A group is the smallest of some window if the largest minimum around it is its own hash.
-    padded = np.concatenate([np.zeros(span - 1, np.uint64), least, np.zeros(span - 1, np.uint64)])
-    chosen = np.r_[0, np.cumsum(_sliding(np.maximum, padded, span) == groups)]
-    inner = chosen[start + count + span - 1] - chosen[start] > 1
+    around = count + span - 1
+    same = gather_runs(groups, start, around) == np.repeat(least[start], around)
+    inner = np.add.reduceat(same, np.cumsum(around) - around, dtype=np.int64) > 1
     powers = np.cumprod(np.r_[np.uint64(1), np.full(len(words), ODD)], dtype=np.uint64)
     inverse = np.cumprod(np.r_[np.uint64(1), np.full(len(words), np.uint64(pow(int(ODD), -1, 1 << 64)))], dtype=np.uint64)
     sums = np.r_[np.uint64(0), np.cumsum(_mixed(words) * powers[:-1], dtype=np.uint64)]
