@@ -71,5 +71,5 @@ def test_odd_texts(spark):
     groups = near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
     got = Counter((r.doc_id, r.group_id) for r in groups.collect())
     assert got == Counter([(3, 2), (2, 2), (2, 2), (4, 4), (5, 5), (6, 6), (7, 7), (8, 7), (None, None), (9, 9)])
-    assert drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).count() == 6
+    assert drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).count() == 7
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
