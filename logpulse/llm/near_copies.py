@@ -25,6 +25,7 @@ SIMILARITY = 0.8
 #: At similarity 0.8 a pair misses all bands once in 14,000 times.
 BANDS, BAND_REGISTERS = 24, 5
 REGISTERS = BANDS * BAND_REGISTERS
+MORE_HUBS = 6
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -178,8 +179,9 @@ def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", least:
     tried = links = None
     attempt = 0
     while True:
-        # One hub per bucket, another in each attempt.
-        hubs = open_places.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node", F.lit(attempt)), "node", "root")).alias("hub"))
+        # One hub per bucket joins most groups; what is left open gets several, others in each attempt.
+        orders = [F.min(F.struct(F.xxhash64("node", F.lit(attempt * MORE_HUBS + i)), "node", "root")) for i in range(MORE_HUBS if attempt else 1)]
+        hubs = open_places.groupBy("bucket").agg(F.array(*orders).alias("hubs")).select("bucket", F.explode("hubs").alias("hub"))
         pairs = open_places.join(hubs, "bucket").where("root <> hub.root")
         pairs = pairs.select(F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b")).distinct()
         pairs = stage_table(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
