@@ -8,7 +8,7 @@ two optionally quoted trailing fields of which the first is the user agent::
     se 10.0.0.8 - - [01/Jan/2024:00:00:07 +0000] "GET /store/search?name=boots HTTP/1.1" 200 5012 "Firefox/81.0"
 
 The whole line is matched once: ``regexp_replace`` rewrites a matching line
-into its capture groups joined by U+0001 and ``split`` cuts them apart. A line
+into its capture groups joined by spaces and ``split`` cuts them apart. A line
 that does not match comes back unchanged, which is how a non-match is told
 apart without running the pattern a second time (a match always loses the
 space after the first token).
@@ -32,7 +32,8 @@ LINE_PATTERN = (
 )
 
 GROUPS = 19
-SEPARATOR = "\u0001"
+# No group but the last can hold a space, so any other byte of a line is safe.
+SEPARATOR = " "
 
 # Three-letter English month abbreviations, January first; matched in any case.
 MONTHS = "janfebmaraprmayjunjulaugsepoctnovdec"
@@ -42,14 +43,14 @@ REJECT_REASONS = ("no_match", "bad_time", "bad_status", "bad_size")
 
 
 def rewrite_line(line: Column) -> Column:
-    """The line's 19 capture groups joined by U+0001; the line itself if it does not match."""
+    """The line's 19 capture groups joined by spaces; the line itself if it does not match."""
     replacement = SEPARATOR.join(f"${i}" for i in range(1, GROUPS + 1))
     return F.regexp_replace(line, LINE_PATTERN, replacement)
 
 
 def split_groups(rewritten: Column, line: Column) -> Column:
     """Array of the capture groups from ``rewrite_line``; NULL for a non-match."""
-    return F.when(rewritten != line, F.split(rewritten, SEPARATOR, -1))
+    return F.when(rewritten != line, F.split(rewritten, SEPARATOR, GROUPS))
 
 
 def line_parts(line: Column) -> Column:

@@ -24,7 +24,9 @@ def offset_text(date_time: Column, event_time: Column) -> Column:
     minutes = ((wall - F.unix_seconds(event_time)) / 60).cast("long")
     sign = F.when(minutes < 0, F.lit("-")).otherwise(F.lit("+"))
     mag = F.abs(minutes)
-    return F.concat(sign, _two((mag / 60).cast("long")), _two(mag % 60))
+    # Two digits of hours at most; what is beyond them goes to the minutes.
+    hours = F.least((mag / 60).cast("long"), F.lit(99))
+    return F.concat(sign, _two(hours), _two(mag - 60 * hours))
 
 
 def format_line(prefix: str = "") -> Column:

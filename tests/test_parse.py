@@ -99,3 +99,12 @@ def test_accepted_plus_rejected_is_input(spark, sf001):
     accepted = parsed.where(F.col("reject_reason").isNull()).count()
     rejected = parsed.where(F.col("reject_reason").isNotNull()).count()
     assert accepted + rejected == total
+
+
+@pytest.mark.parametrize("part", ["10.0.0.8", "name=boots", "Firefox"])
+def test_control_bytes_stay_in_their_field(spark, part):
+    # Made-up line: a client sends U+0001 inside one field.
+    odd = part[:3] + "\x01" + part[3:]
+    row, plain = parse_one(spark, with_part(part, odd)).asDict(), parse_one(spark, BASE).asDict()
+    changed = [k for k in row if row[k] != plain[k] and k not in ("line", "raw")]
+    assert changed and all(odd in str(row[k]).replace("\\x01", "\x01") for k in changed)
