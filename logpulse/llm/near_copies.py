@@ -176,7 +176,7 @@ def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", least:
     bags = source.join(wanted, "row").select("node", "text").mapInArrow(_bags, "node long, bag binary, weights binary")
     bags = stage_table(bags.dropDuplicates(["node"]), "shingle-bags")
     open_places = places.select("bucket", "node", F.col("node").alias("root"))
-    tried = links = None
+    tried = roots = None
     attempt = 0
     while True:
         # One hub per bucket joins most groups; what is left open gets several, others in each attempt.
@@ -186,11 +186,10 @@ def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", least:
         pairs = pairs.select(F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b")).distinct()
         pairs = stage_table(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         found = stage_table(_verified(pairs, bags, least), "similar")
-        if attempt and found.isEmpty():
+        if attempt and not found.count():
             break
         tried = pairs if tried is None else tried.union(pairs)
-        links = found if links is None else links.union(found)
-        roots = components(links)
+        roots = components(found if roots is None else found.union(roots))
         named = places.select("bucket", "node").join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
         # A bucket of two has no pair left to compare, and one of a single group nothing to join.
         several = named.groupBy("bucket").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("n > 2 AND low <> high")
