@@ -2,36 +2,24 @@
 
 A rule ``(facet, rule_order, match_text, family)`` matches when its text
 occurs in the agent, case-sensitive; the lowest ``rule_order`` that matches
-names the family, and ``Other`` stands for no match.
-
-A rule table of ordinary size is compiled into one ``CASE WHEN contains``
-expression that runs inside generated code on every row. A very large table
-would make that expression too big to compile, so past ``INLINE_RULE_LIMIT``
-rules the distinct agents are classified with an Aho-Corasick automaton in
-Arrow batches instead, and the families are joined back.
+names the family, and ``Other`` stands for no match. The rules become one
+``CASE WHEN contains`` expression, so agents are classified in the JVM, in
+batch and streaming jobs alike.
 """
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The large-table scan runs in executor Python workers; shipping this module
-# by value spares every executor from having the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 OTHER = "Other"
 FACETS = ("browser", "os")
-INLINE_RULE_LIMIT = 400
 
 
 def load_rules(rules: DataFrame, facet: str) -> list[tuple[int, str, str]]:
     """The facet's rules as (rule_order, match_text, family), in order.
 
-    Reading them to the driver is bounded: callers check the size first.
+    They are read to the driver: rules are written by hand, so they don't grow with the logs.
     """
     rows = (
         rules.where(F.col("facet") == facet)
@@ -42,10 +30,6 @@ def load_rules(rules: DataFrame, facet: str) -> list[tuple[int, str, str]]:
     return [(r.rule_order, r.match_text, r.family) for r in rows]
 
 
-def rule_count(rules: DataFrame) -> int:
-    return rules.count()
-
-
 def family_expr(agent: Column, facet_rules: list[tuple[int, str, str]]) -> Column:
     """``CASE WHEN`` over the ordered rules; ``Other`` when none matches."""
     expr = None
@@ -57,36 +41,6 @@ def family_expr(agent: Column, facet_rules: list[tuple[int, str, str]]) -> Colum
     return F.coalesce(expr.otherwise(F.lit(OTHER)), F.lit(OTHER))
 
 
-def _automaton_families(distinct_agents: DataFrame, facet_rules, out_col: str) -> DataFrame:
-    """Family of each distinct agent with an Aho-Corasick scan (large rule tables)."""
-    import ahocorasick
-    import pandas as pd
-
-    texts = {}
-    for order, text, family in facet_rules:
-        texts.setdefault(text, (order, family))
-    payload = sorted(texts.items())
-
-    def classify(batches):
-        automaton = ahocorasick.Automaton()
-        for text, (order, family) in payload:
-            automaton.add_word(text, (order, family))
-        automaton.make_automaton()
-        for pdf in batches:
-            out = []
-            for agent in pdf["user_agent"]:
-                best = None
-                if agent:
-                    for _, found in automaton.iter(agent):
-                        if best is None or found[0] < best[0]:
-                            best = found
-                out.append(best[1] if best else OTHER)
-            yield pd.DataFrame({"user_agent": pdf["user_agent"], out_col: out})
-
-    schema = f"user_agent string, {out_col} string"
-    return distinct_agents.mapInPandas(classify, schema)
-
-
 def with_families(
     df: DataFrame,
     rules: DataFrame,
@@ -96,13 +50,4 @@ def with_families(
 ) -> DataFrame:
     """Add one family column per facet (named ``browser`` and ``os`` by default)."""
     names = names or {"browser": "browser", "os": "os"}
-    if rule_count(rules) <= INLINE_RULE_LIMIT:
-        cols = {names[f]: family_expr(F.col(agent_col), load_rules(rules, f)) for f in facets}
-        return df.withColumns(cols)
-    out = df
-    agents = df.select(F.col(agent_col).alias("user_agent")).distinct()
-    for f in facets:
-        fam = _automaton_families(agents, load_rules(rules, f), names[f])
-        out = out.join(fam.withColumnRenamed("user_agent", agent_col), agent_col, "left")
-        out = out.withColumn(names[f], F.coalesce(F.col(names[f]), F.lit(OTHER)))
-    return out
+    return df.withColumns({names[f]: family_expr(F.col(agent_col), load_rules(rules, f)) for f in facets})

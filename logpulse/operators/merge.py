@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logpulse.session import remove_run_dir, run_dir
+from logpulse.session import release, stage_table
 
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -26,16 +27,43 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         return None
 
 
-def replace_partitions(spark: SparkSession, content: DataFrame, table: str, partition_cols) -> None:
-    """Overwrite the partitions present in ``content`` with it; others stay."""
-    stage = run_dir(spark, "merge-stage")
-    content.write.mode("overwrite").partitionBy(*partition_cols).parquet(stage)
-    staged = spark.read.parquet(stage)
+def replace_partitions(spark: SparkSession, content: DataFrame, table: str, partition_cols, touched: DataFrame | None = None) -> None:
+    """Overwrite the partitions that ``content`` has rows for; others stay.
+
+    ``touched`` names more partitions to replace. An overwrite can't leave a
+    partition empty, so one without content keeps a single row whose other
+    columns are null.
+    """
+    by = [F.col(c) for c in partition_cols]
+    staged = [stage_table(content, "merge-stage")]
+    rows = staged[0]
+    if touched is not None:
+        staged.append(stage_table(touched.select(*by).distinct(), "merge-touched"))
+        empty = staged[1].join(rows.select(*by).distinct(), list(partition_cols), "left_anti")
+        rows = rows.unionByName(empty, allowMissingColumns=True)
+    # Rows of a partition meet in few tasks, so that each writes few files; a large partition is split.
     (
-        staged.select(*content.columns)
+        rows.hint("rebalance", *by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(table)
     )
-    remove_run_dir(spark, stage)
+    release(*staged)
+
+
+def replace_files(spark: SparkSession, content: DataFrame, files: DataFrame, table: str, partition_cols) -> None:
+    """Replace the rows that ``table`` holds for ``files`` (column file_name) by ``content``.
+
+    Rows of other files stay, also those in the same partitions.
+    """
+    content = stage_table(content, "file-rows")
+    rows, touched = content, None
+    existing = read_if_exists(spark, table, content.schema)
+    if existing is not None:
+        redone = existing.join(files, "file_name", "left_semi")
+        touched = content.select(*partition_cols).union(redone.select(*partition_cols)).distinct()
+        others = existing.where(F.col("file_name").isNotNull()).join(files, "file_name", "left_anti")
+        rows = content.unionByName(others.join(touched, list(partition_cols), "left_semi").select(*content.columns))
+    replace_partitions(spark, rows, table, partition_cols, touched)
+    release(content)

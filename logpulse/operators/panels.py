@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from logpulse.config import FRESHNESS_SECONDS
 from logpulse.operators.metrics import ORDER_KEY
 from logpulse.operators.store import share_of_total, stack
-from logpulse.sources.tables import dimension
 
 SERIES_PANELS = ("requests", "searches")
 SHARE_PANELS = {"os": "os", "browsers": "browser"}
@@ -32,14 +31,12 @@ def _fresh(latest: DataFrame, freshness_s: int = FRESHNESS_SECONDS):
 def tracked_series(latest: DataFrame, series: DataFrame, panel: str | None = None) -> DataFrame:
     """Latest rows of the charted series, matched on exact key text.
 
-    ``series`` is the chart configuration (panel, series_key, series_order),
-    broadcast once its size is checked. Unlisted keys are dropped.
+    ``series`` is the chart configuration (panel, series_key, series_order). Unlisted keys are dropped.
     """
     cfg = series.select("panel", "series_key", "series_order")
     if panel is not None:
         cfg = cfg.where(F.col("panel") == panel)
     rows = latest.where(F.col("metric").isin(*SERIES_PANELS))
-    cfg = dimension(cfg)
     return rows.join(
         cfg, (rows["metric"] == cfg["panel"]) & (rows["series_key"] == cfg["series_key"]), "inner"
     ).drop(cfg["series_key"])
@@ -67,7 +64,7 @@ def countries_panel(latest: DataFrame, regions: DataFrame, group=(), freshness_s
     """Fresh latest country rows of mapped countries (exact, case-sensitive codes)."""
     rows = latest.where(F.col("metric") == "countries")
     rows = rows.where(_fresh(rows, freshness_s))
-    reg = dimension(regions.select(F.col("country_code").alias("series_key"), "iso_a2"))
+    reg = regions.select(F.col("country_code").alias("series_key"), "iso_a2")
     return rows.join(reg, "series_key", "inner").select(*group, "iso_a2", "count")
 
 
@@ -83,11 +80,11 @@ def _classified(latest: DataFrame, series: DataFrame, regions: DataFrame, freshn
     """Latest rows (one panel per group) with what each panel makes of them.
 
     Adds ``series_order`` (configured series), ``iso_a2`` (mapped country),
-    ``fresh`` and ``shows`` -- in one pass with two broadcast lookups, so the
+    ``fresh`` and ``shows`` -- in one pass with two lookups, so the
     latest rows are computed once for all panels instead of once per panel.
     """
-    cfg = dimension(series.select(F.col("panel").alias("_cp"), F.col("series_key").alias("_ck"), "series_order"))
-    reg = dimension(regions.select(F.col("country_code").alias("_rc"), "iso_a2"))
+    cfg = series.select(F.col("panel").alias("_cp"), F.col("series_key").alias("_ck"), "series_order")
+    reg = regions.select(F.col("country_code").alias("_rc"), "iso_a2")
     metric = F.col("metric")
     rows = latest.join(
         cfg, (metric == F.col("_cp")) & (F.col("series_key") == F.col("_ck")), "left"
@@ -122,7 +119,7 @@ def shown_points(latest: DataFrame, series: DataFrame, regions: DataFrame, group
 def stacked_points(latest: DataFrame, series: DataFrame, group, freshness_s=FRESHNESS_SECONDS) -> DataFrame:
     """Stacked series rows of the request and search charts, per group (one chart each)."""
     rows = latest.where(F.col("metric").isin(*SERIES_PANELS))
-    cfg = dimension(series.select(F.col("panel").alias("metric"), "series_key", "series_order"))
+    cfg = series.select(F.col("panel").alias("metric"), "series_key", "series_order")
     matched = rows.join(cfg, ["metric", "series_key"], "inner")
     shown = matched.withColumn(
         "count", F.when(_fresh(matched, freshness_s), F.col("count")).otherwise(F.lit(0).cast("long"))

@@ -12,7 +12,7 @@ from logpulse.operators import metrics as m
 from logpulse.operators.windows import window_end, windowed_count as keyed_window_count
 from logpulse.session import use_utc
 from logpulse.sources.logs import message_records
-from logpulse.sources.tables import dimension, read_table
+from logpulse.sources.tables import read_table
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,7 +135,7 @@ def unmapped_countries(spark: SparkSession, folder: str) -> DataFrame:
     """
     recs = _records(spark, folder)
     regions = read_table(spark, folder, "map_regions").select("country_code")
-    unmapped = recs.join(dimension(regions), "country_code", "left_anti")
+    unmapped = recs.join(regions, "country_code", "left_anti")
     per_host = unmapped.groupBy("country_code", "host").count()
     return per_host.groupBy("country_code").agg(
         F.sum("count").alias("lines"), F.count(F.lit(1)).alias("hosts")

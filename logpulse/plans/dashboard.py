@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from logpulse.config import DEFAULT_AS_OF, FRESHNESS_SECONDS, METRICS
 from logpulse.operators import panels as pn
 from logpulse.operators import store as st
-from logpulse.session import instant_lit, run_dir, stage_table, use_utc
-from logpulse.sources.tables import dimension, read_table
+from logpulse.session import instant, instant_lit, run_dir, stage_table, use_utc
+from logpulse.sources.tables import read_table
 
 
 def _writes(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +95,7 @@ def tracked_series(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Dat
 def country_lookup(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Latest country rows of mapped countries, with region code and name."""
     latest = _latest(spark, folder, as_of, ["countries"])
-    regions = dimension(read_table(spark, folder, "map_regions").withColumnRenamed("country_code", "series_key"))
+    regions = read_table(spark, folder, "map_regions").withColumnRenamed("country_code", "series_key")
     return latest.join(regions, "series_key", "inner").select(
         F.col("series_key").alias("country_code"), "iso_a2", "region_name", "stamp", "count"
     )
@@ -105,7 +105,7 @@ def untracked_series_keys(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
     """Live request and search keys that no chart series shows, with their traffic."""
     writes = _writes(spark, folder).where(F.col("metric").isin(*pn.SERIES_PANELS))
     live = st.live_rows(writes, as_of)
-    cfg = dimension(read_table(spark, folder, "series_config").select(F.col("panel").alias("metric"), "series_key"))
+    cfg = read_table(spark, folder, "series_config").select(F.col("panel").alias("metric"), "series_key")
     return (
         live.join(cfg, ["metric", "series_key"], "left_anti")
         .groupBy("metric", "series_key")
@@ -213,16 +213,12 @@ def panel_feed(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFra
 def dashboard_refresh(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Compute all six panels from one read of the live store and publish the feed.
 
-    One feed record per panel and ``as_of`` is appended to ``out_dir`` (JSON
-    lines); the records of this snapshot are read back and returned.
+    ``out_dir`` (JSON lines) keeps one feed record per panel and ``as_of``: a
+    refresh replaces the records of its own ``as_of`` only, which it returns.
     """
     out_dir = out_dir or run_dir(spark, "dashboard-feed")
-    feed = panel_feed(spark, folder, as_of).withColumn("as_of", instant_lit(as_of))
-    feed.write.mode("append").option("timestampFormat", FEED_TIME_FORMAT).json(out_dir)
-    t = instant_lit(as_of)
-    written = (
-        spark.read.schema("panel string, rows int, payload string, as_of timestamp")
-        .option("timestampFormat", FEED_TIME_FORMAT)
-        .json(out_dir)
-    )
-    return written.where(F.col("as_of") == t).select("panel", "rows", "payload")
+    at = instant(as_of).strftime("%Y%m%dT%H%M%S.%fZ")
+    feed = panel_feed(spark, folder, as_of).withColumn("as_of", F.lit(at))
+    feed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").json(out_dir)
+    written = spark.read.schema("panel string, rows int, payload string, as_of string").json(out_dir)
+    return written.where(F.col("as_of") == at).select("panel", "rows", "payload")

@@ -30,12 +30,15 @@ def repeated_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Message values delivered more than once, with where each first appeared.
 
     Values are compared as bytes. The first copy is the earliest arrival,
-    ties to the smaller partition, then offset.
+    ties to the smaller partition, then offset. Hashes are counted first, so
+    only values whose hash occurs again are grouped in full.
     """
     use_utc(spark)
     msgs = read_messages(spark, table_path(folder, "log_messages")).where(F.col("msg_value").isNotNull())
     first = F.min(F.struct("arrival_time", "topic_partition", "msg_offset")).alias("f")
-    grouped = msgs.groupBy("msg_value").agg(
+    again = msgs.groupBy(F.xxhash64("msg_value").alias("_hash")).count().where("count > 1").select("_hash")
+    suspects = msgs.withColumn("_hash", F.xxhash64("msg_value")).join(again, "_hash", "left_semi")
+    grouped = suspects.groupBy("msg_value").agg(
         F.count(F.lit(1)).alias("copies"), first, F.max("arrival_time").alias("last_arrival")
     )
     return grouped.where(F.col("copies") >= 2).select(
@@ -47,45 +50,46 @@ def repeated_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def late_lines(records: DataFrame, lateness_s: int = 7200, bucket_s: int = 60) -> DataFrame:
+def _earlier_maximum(latest: DataFrame, at: str, value: str, widths: list[int]) -> DataFrame:
+    """Per ``at`` (long, one row each): the greatest ``value`` of all rows with a smaller ``at``.
+
+    A running maximum inside buckets of the first width, joined with that of
+    the buckets before, which is found the same way with the next width; so
+    no task holds more than one bucket.
+    """
+    if not widths:
+        before = Window.orderBy(at).rowsBetween(Window.unboundedPreceding, -1)
+        return latest.select(at, F.max(value).over(before).alias("earlier"))
+    bucket = f"{at}_bucket"
+    dealt = latest.select(at, value, F.floor(F.col(at) / F.lit(widths[0])).alias(bucket))
+    buckets = dealt.groupBy(bucket).agg(F.max(value).alias(value))
+    before = _earlier_maximum(buckets, bucket, value, widths[1:])
+    inside = Window.partitionBy(bucket).orderBy(at).rowsBetween(Window.unboundedPreceding, -1)
+    both = dealt.withColumn("_inside", F.max(value).over(inside)).join(before, bucket)
+    return both.select(at, F.greatest("_inside", "earlier").alias("earlier"))
+
+
+def late_lines(records: DataFrame, lateness_s: int = 7200) -> DataFrame:
     """Records an event-time stream with ``lateness_s`` allowed lateness would drop.
 
     ``W`` is the greatest event time among records that arrived strictly
-    earlier; a record is late when ``event_time < W - lateness``. ``W`` is a
-    running maximum in arrival order, computed in two levels so no task holds
-    more than one arrival bucket: records are shuffled by arrival bucket;
-    inside a bucket a running maximum covers earlier arrivals, and a small
-    table of one maximum per bucket, scanned in bucket order, covers the
-    earlier buckets. Both read the same records, so callers should pass a
+    earlier; a record is late when ``event_time < W - lateness``. Records are
+    first reduced to one maximum per arrival instant, then ``W`` is found
+    within each second, hour and the whole. Callers should pass a
     materialised input (``late_line_report`` stages the four columns it
-    needs) rather than one that re-parses the log text per read.
+    needs) rather than one that parses the log text again per read.
     """
-    us = F.unix_micros("arrival_time")
-    bucketed = records.withColumn("_b", F.floor(us / F.lit(bucket_s * 1_000_000))).withColumn("_us", us)
-    inside = Window.partitionBy("_b").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("_b")
-    seen = bucketed.withColumn("_in", F.max("event_time").over(inside)).withColumn(
-        "_bmax", F.max("event_time").over(whole)
-    )
-    per_bucket = seen.groupBy("_b").agg(F.max("_bmax").alias("_bmax"))
-    before = per_bucket.select(
-        F.col("_b").alias("_pb"),
-        F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_prev"),
-    )
-    joined = seen.join(before, seen["_b"] == before["_pb"], "left")
-    w = F.greatest(F.col("_prev"), F.col("_in"))
-    mark = w - F.make_dt_interval(secs=F.lit(lateness_s))
-    return (
-        joined.withColumn("_w", w)
-        .where(F.col("_w").isNotNull() & (F.col("event_time") < mark))
-        .select(
-            "topic_partition",
-            "msg_offset",
-            "event_time",
-            "arrival_time",
-            mark.alias("watermark"),
-            (F.unix_seconds("_w") - F.unix_seconds("event_time")).alias("lateness_s"),
-        )
+    arrived = records.withColumn("_at", F.unix_micros("arrival_time"))
+    latest = arrived.groupBy("_at").agg(F.max("event_time").alias("_latest"))
+    joined = arrived.join(_earlier_maximum(latest, "_at", "_latest", [1_000_000, 3600]), "_at")
+    mark = F.col("earlier") - F.make_dt_interval(secs=F.lit(lateness_s))
+    return joined.where(F.col("event_time") < mark).select(
+        "topic_partition",
+        "msg_offset",
+        "event_time",
+        "arrival_time",
+        mark.alias("watermark"),
+        (F.unix_seconds("earlier") - F.unix_seconds("event_time")).alias("lateness_s"),
     )
 
 

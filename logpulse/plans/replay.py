@@ -15,7 +15,7 @@ from logpulse.functions.clock import with_local_time
 from logpulse.operators import panels as pn
 from logpulse.operators.replay import latest_at_probes, live_intervals
 from logpulse.session import use_utc
-from logpulse.sources.tables import dimension, read_table
+from logpulse.sources.tables import read_table
 
 POLL_COLS = ("poll_id", "dashboard_id", "panel", "polled_at")
 
@@ -41,7 +41,7 @@ def poll_latest(spark: SparkSession, folder: str, polls: DataFrame | None = None
     polls = polls if polls is not None else read_table(spark, folder, "panel_polls")
     intervals = live_intervals(writes)
     keyed = intervals.where(F.col("metric").isin("requests", "searches", "countries"))
-    kept = keyed.join(dimension(_shown_keys(spark, folder)), ["metric", "series_key"], "left_semi")
+    kept = keyed.join(_shown_keys(spark, folder), ["metric", "series_key"], "left_semi")
     other = intervals.where(~F.col("metric").isin("requests", "searches", "countries"))
     return latest_at_probes(
         kept.unionByName(other), polls, probe_time="polled_at", probe_metric="panel", probe_cols=POLL_COLS

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.config import RETENTION_SECONDS, WINDOW_SECONDS
-from logpulse.operators.merge import read_if_exists, replace_partitions
+from logpulse.operators.merge import read_if_exists, replace_files, replace_partitions
 from logpulse.functions.agents import with_families
 from logpulse.operators.metrics import metric_pairs, order_zero_rows
 from logpulse.operators.parse import parse_lines
@@ -30,6 +30,7 @@ from logpulse.sources.logs import clean_archive_lines
 from logpulse.sources.tables import read_table, spread
 
 STORE_PARTITIONS = ("metric", "stamp_day")
+STORE_SCHEMA = "metric string, series_key string, stamp timestamp, hits int, write_time timestamp, ttl_s int, stamp_day date"
 
 
 def upsert_writes(spark: SparkSession, writes: DataFrame, table: str) -> None:
@@ -51,7 +52,7 @@ def upsert_writes(spark: SparkSession, writes: DataFrame, table: str) -> None:
 
 def store_view(spark: SparkSession, table: str) -> DataFrame:
     """The store's rows: metric, series_key, stamp, count, write_time, expires_at."""
-    rows = spark.read.parquet(table).where(F.col("hits").isNotNull())
+    rows = spark.read.schema(STORE_SCHEMA).parquet(table).where(F.col("hits").isNotNull())
     return with_expiry(rows).select(
         "metric", "series_key", "stamp", F.col("hits").cast("long").alias("count"), "write_time", "expires_at"
     )
@@ -66,6 +67,7 @@ def metric_upsert(spark: SparkSession, folder: str, table: str | None = None) ->
 
 
 BACKFILL_PARTITIONS = ("metric", "window_day")
+BACKFILL_SCHEMA = "metric string, series_key string, timestamp timestamp, file_name string, count long, window_day date"
 
 
 def archive_parse(archive: DataFrame) -> DataFrame:
@@ -87,7 +89,7 @@ def backfill_contributions(parsed: DataFrame, rules: DataFrame) -> DataFrame:
 
 def backfill_view(spark: SparkSession, table: str) -> DataFrame:
     """Summed counts of all backfilled files plus the orders zero rows."""
-    contrib = spark.read.parquet(table)
+    contrib = spark.read.schema(BACKFILL_SCHEMA).parquet(table).where(F.col("file_name").isNotNull())
     rows = contrib.groupBy("metric", "series_key", "timestamp").agg(F.sum("count").cast("long").alias("count"))
     return rows.unionByName(order_zero_rows(rows, WINDOW_SECONDS))
 
@@ -106,22 +108,17 @@ def backfill(spark: SparkSession, archive: DataFrame, rules: DataFrame, table: s
         "outcome", F.when(F.col("reject_reason").isNull(), F.lit("record")).otherwise(F.lit("reject"))
     )
     parsed.write.partitionBy("outcome").parquet(staged)
-    parsed = spark.read.parquet(staged)
+    parsed = spark.read.schema(parsed.schema).parquet(staged)
     contrib = backfill_contributions(parsed.where(F.col("outcome") == "record"), rules).withColumn(
         "window_day", F.to_date("timestamp")
     )
     files = archive.select("file_name").distinct()
-    existing = read_if_exists(spark, table)
-    if existing is not None:
-        redone = existing.join(files, "file_name", "left_semi")
-        touched = contrib.select(*BACKFILL_PARTITIONS).unionByName(redone.select(*BACKFILL_PARTITIONS)).distinct()
-        kept = existing.join(touched, list(BACKFILL_PARTITIONS), "left_semi").join(files, "file_name", "left_anti")
-        contrib = contrib.unionByName(kept.select(*contrib.columns))
-    replace_partitions(spark, contrib, table, BACKFILL_PARTITIONS)
+    replace_files(spark, contrib, files, table, BACKFILL_PARTITIONS)
+    file_day = F.regexp_extract("file_name", r"\d{4}-\d{2}-\d{2}", 0)
     rejects = parsed.where(F.col("outcome") == "reject").select(
-        "file_name", "line_no", "raw", "reject_reason", F.col("file_name").alias("source_file")
+        "file_name", "line_no", "raw", "reject_reason", F.when(file_day == "", "undated").otherwise(file_day).alias("file_day")
     )
-    replace_partitions(spark, rejects, quarantine, ("source_file",))
+    replace_files(spark, rejects, files, quarantine, ("file_day",))
     remove_run_dir(spark, stage_dir)
 
 

@@ -18,25 +18,17 @@ from pyspark.sql import functions as F
 from logpulse.session import instant_lit, use_utc
 from logpulse.sources.tables import read_table
 
-# Country codes drawn uniformly; the last one maps to no region.
-COUNTRIES = (
-    "us", "de", "se", "gb", "fr", "jp", "br", "in", "ca", "au", "cn", "mx", "es",
-    "it", "nl", "pl", "no", "fi", "kr", "za", "ar", "eg", "ng", "nz", "zz",
-)
-# Search words and item ids that requests draw from.
-KEYWORDS = ("boots", "jacket", "beanie", "pants", "dresses", "suits", "hoodies", "shirts")
-ITEMS = ("139812", "9812", "89123", "503234", "88123", "42305", "32038", "1903")
-# Request kinds by the upper bound (exclusive) of their range of draw % 100.
+# Request kinds by the upper bound (exclusive) of their range of draw % 100:
+# mostly browsing, with fewer orders than searches.
 REQUESTS = (
-    (5, "POST /auth/login"),
-    (10, "GET /index.html"),
-    (15, "GET /images/product?itemId={item}"),
-    (55, "GET /store/search?name={keyword}"),
-    (60, "PUT /user"),
-    (100, "POST /store/checkout?userId={uid}&itemId={item}"),
+    (36, "GET /store/search?name={keyword}"),
+    (66, "GET /store/item?itemId={item}"),
+    (78, "POST /store/checkout?itemId={item}"),
+    (93, "GET /"),
+    (100, "GET /help/returns"),
 )
 # Response codes by the upper bound of their range of draw % 100.
-STATUSES = ((90, 200), (94, 404), (96, 500), (100, 403))
+STATUSES = ((85, 200), (92, 304), (97, 404), (100, 503))
 # User agents by the upper bound of their range of draw % 100.
 AGENTS = (
     (30, "Mozilla/5.0 (Windows NT 10.0; Win64; x64; rv:81.0) Gecko/20100101 Firefox/81.0"),
@@ -73,6 +65,8 @@ def _ranges(table, d: Column) -> Column:
 
 def synthesize_requests(
     df: DataFrame,
+    keywords: list[str],
+    countries: list[str],
     id_col: str = "event_id",
     time_col: str = "ts",
     user_col: str | None = "user_id",
@@ -83,6 +77,8 @@ def synthesize_requests(
 ) -> DataFrame:
     """One synthetic request per row: its fields and the rendered ``line``.
 
+    Search words and country codes are drawn from the given lists.
+
     Every ``corrupt_every``-th id (remainder ``corrupt_every - 1``) keeps only
     its first 20 characters, so the reject path is exercised too.
     """
@@ -93,16 +89,15 @@ def synthesize_requests(
     at = F.timestamp_seconds(F.unix_seconds(o) + seconds)
     user = F.col(user_col) if user_col else i
     host = F.concat_ws(".", F.lit("10.0"), (user / 256).cast("long").cast("string"), (user % 256).cast("string"))
-    keyword = _pick(KEYWORDS, draw(seed, "kw", i))
-    item = _pick(ITEMS, draw(seed, "item", i))
-    uid = (F.lit(1000) + draw(seed, "uid", i) % 9000).cast("string")
+    keyword = _pick(keywords, draw(seed, "kw", i))
+    item = (F.lit(3_000_000) + draw(seed, "item", i) % 5000).cast("string")
     template = _ranges(REQUESTS, draw(seed, "ep", i))
-    request = F.replace(F.replace(F.replace(template, F.lit("{keyword}"), keyword), F.lit("{item}"), item), F.lit("{uid}"), uid)
+    request = F.replace(F.replace(template, F.lit("{keyword}"), keyword), F.lit("{item}"), item)
     size = F.lit(4850) + draw(seed, "b1", i) % 101 + draw(seed, "b2", i) % 101 + draw(seed, "b3", i) % 101
     fields = df.select(
         i.alias("event_id"),
         at.alias("event_time"),
-        _pick(COUNTRIES, draw(seed, "cc", i)).alias("country_code"),
+        _pick(countries, draw(seed, "cc", i)).alias("country_code"),
         host.alias("host"),
         request.alias("request"),
         _ranges(STATUSES, draw(seed, "st", i)).alias("response_code"),
@@ -119,6 +114,16 @@ def synthesize_requests(
 
 
 def synthesize_access_log(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
-    """Synthetic log lines for every row of ``events``."""
+    """Synthetic log lines for every row of ``events``.
+
+    They search for the charted words and come from the mapped countries and
+    one unmapped one, so every panel has something to show.
+    """
     use_utc(spark)
-    return synthesize_requests(read_table(spark, folder, "events"), seed=seed)
+
+    def values(rows: DataFrame, column: str) -> list[str]:
+        return sorted(r[0] for r in rows.select(column).dropna().distinct().collect())
+
+    keywords = values(read_table(spark, folder, "series_config").where("panel = 'searches'"), "series_key")
+    countries = values(read_table(spark, folder, "map_regions"), "country_code")
+    return synthesize_requests(read_table(spark, folder, "events"), keywords or ["lamp"], [*countries, "zz"], seed=seed)

@@ -34,19 +34,3 @@ def spread(df: DataFrame) -> DataFrame:
     if partitions < slots:
         return df.repartition(slots)
     return df
-
-
-# Largest dimension table joined by broadcast; a bigger one is shuffle-joined.
-DIMENSION_ROW_LIMIT = 200_000
-
-
-def dimension(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-    """A lookup table marked for broadcast only after its size is checked.
-
-    Chart series, map regions and user-agent rules are small by nature, but
-    they are inputs: a table over ``max_rows`` rows is left to an ordinary
-    shuffle join instead of being copied to every executor.
-    """
-    from pyspark.sql import functions as F
-
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -41,3 +41,14 @@ def test_empty_store_gives_six_empty_payloads(spark, tmp_path):
     spark.createDataFrame([("us", "US", "United States")], "country_code string, iso_a2 string, region_name string").write.parquet(f"{folder}/map_regions.parquet")
     rows = dashboard.dashboard_refresh(spark, folder).collect()
     assert sorted((r.panel, r.rows, r.payload) for r in rows) == sorted((p, 0, "[]") for p in PANELS)
+
+
+def test_a_repeated_refresh_replaces_its_records(spark, sf0001):
+    from logpulse.plans.dashboard import dashboard_refresh
+    from logpulse.session import run_dir
+
+    out = run_dir(spark, "feed-test")
+    for _ in range(2):
+        assert dashboard_refresh(spark, sf0001, out_dir=out).count() == 6
+    assert dashboard_refresh(spark, sf0001, as_of="2025-03-30T10:00:00Z", out_dir=out).count() == 6
+    assert spark.read.json(out).count() == 12

@@ -61,16 +61,13 @@ def test_family_rules_first_match_wins(spark):
     assert list(got.values()) == [("Chrome Mobile", "Android"), ("Safari", "iOS"), ("Other", "Other"), ("Other", "Other")]
 
 
-def test_large_rule_tables_match_the_expression_path(spark, sf001, monkeypatch):
-    from logpulse.functions import agents as agents_mod
-    from logpulse.sources.logs import message_records
-
-    rules = spark.read.parquet(f"{sf001}/agent_rules.parquet")
-    distinct = message_records(spark, sf001).select("user_agent").distinct()
-    inline = {tuple(r) for r in with_families(distinct, rules).collect()}
-    monkeypatch.setattr(agents_mod, "INLINE_RULE_LIMIT", 0)
-    scanned = {tuple(r) for r in agents_mod.with_families(distinct, rules).select("user_agent", "browser", "os").collect()}
-    assert scanned == inline
+def test_rule_tables_of_any_size(spark):
+    # Made-up rules: only the last of 600 matches.
+    rules = [(i, facet, i, f"agent-{i}.", f"family {i}") for facet in ("browser", "os") for i in range(600)]
+    rules = spark.createDataFrame(rules, "rule_id int, facet string, rule_order int, match_text string, family string")
+    agents = spark.createDataFrame([("x agent-599. y",), ("agent-600.",)], "user_agent string")
+    got = {tuple(r) for r in with_families(agents, rules).collect()}
+    assert got == {("x agent-599. y", "family 599", "family 599"), ("agent-600.", "Other", "Other")}
 
 
 def test_log_time_alone(spark):

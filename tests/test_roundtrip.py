@@ -53,14 +53,17 @@ def test_parse_of_rendered_record_is_the_record(spark, tokens, when, offset_min,
     assert tuple(back[c] for c in RECORD_COLUMNS) == tuple(df.collect()[0])
 
 
-def test_synthetic_traffic_has_the_planned_mix(spark, sf001, sf0001):
-    for folder, accepted, rejected, windows in ((sf0001, 990, 10, 250), (sf001, 9897, 103, 617)):
-        lines = synthesize_requests(spark.read.parquet(f"{folder}/events.parquet"))
-        parsed = parse_lines(lines, "line", keep=("event_id",))
-        ok = parsed.where(F.col("reject_reason").isNull())
-        assert ok.count() == accepted
-        assert parsed.where(F.col("reject_reason").isNotNull()).count() == rejected
-        assert ok.select("response_code", F.window("event_time", "60 seconds")).distinct().count() == windows
+def test_synthetic_traffic_has_the_planned_mix(spark, sf001):
+    lines = synthesize_requests(spark.read.parquet(f"{sf001}/events.parquet"), ["tent", "stove"], ["fr", "zz"])
+    parsed = parse_lines(lines, "line", keep=("event_id",))
+    ok = parsed.where(F.col("reject_reason").isNull())
+    total = ok.count()
+    assert (total, parsed.count() - total) == (9897, 103)
+    shares = {r.response_code: 100 * r["count"] / total for r in ok.groupBy("response_code").count().collect()}
+    assert set(shares) == {200, 304, 404, 503}
+    assert all(abs(shares[code] - planned) < 2 for code, planned in ((200, 85), (304, 7), (404, 5), (503, 3)))
+    words = ok.select(F.regexp_extract("endpoint", "name=(.*)", 1).alias("w")).distinct().collect()
+    assert {r.w for r in words} == {"", "tent", "stove"}
 
 
 def test_exported_lines_are_the_rendered_records(spark, sf001):
