@@ -35,25 +35,31 @@ class CollisionIndex:
         self.ids, self.vectors = ids[order], vectors[order]
         self.lines = np.random.default_rng(11).standard_normal((vectors.shape[1], PROJECTIONS))
         places = self.vectors @ self.lines
-        self.order = np.argsort(places, axis=0).T.copy()
-        self.sorted = np.sort(places, axis=0).T.copy()
+        # The sorted projections lie end to end, each shifted past the one before, so one search serves all.
+        self.shift = np.arange(PROJECTIONS) * (2 * np.abs(places).max() + 1)
+        self.order = np.argsort(places, axis=0).T.ravel()
+        self.sorted = (np.sort(places, axis=0) + self.shift).T.ravel()
+        self.starts = np.arange(PROJECTIONS) * len(self.ids)
+
+    def _at(self, places: np.ndarray) -> np.ndarray:
+        """Where these places, one per projection, fall in the sorted projections."""
+        return np.clip(np.searchsorted(self.sorted, places), self.starts, self.starts + len(self.ids))
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and cosines of the k nearest other vectors, ties to the smaller id."""
-        center = query @ self.lines
-        counts = np.zeros(len(self.ids), np.int16)
+        center = query @ self.lines + self.shift
+        counts = np.zeros(len(self.ids), np.int64)
         scores = np.full(len(self.ids), -np.inf)
         done = self.ids == query_id
-        low = np.array([np.searchsorted(s, c) for s, c in zip(self.sorted, center, strict=True)])
-        high, width = low.copy(), FIRST_WIDTH
+        low = high = self._at(center)
+        width = FIRST_WIDTH
         while True:
-            for line, (places, order) in enumerate(zip(self.sorted, self.order, strict=True)):
-                a, b = np.searchsorted(places, (center[line] - width, center[line] + width))
-                counts[order[a : low[line]]] += 1
-                counts[order[high[line] : b]] += 1
-                low[line], high[line] = min(a, low[line]), max(b, high[line])
+            a, b = self._at(center - width), self._at(center + width)
+            entered = [self.order[i:j] for i, j in zip([*a, *high], [*low, *b], strict=True)]
+            counts += np.bincount(np.concatenate(entered), minlength=len(counts))
+            low, high = a, b
             new = np.flatnonzero((counts >= COLLISIONS * PROJECTIONS) & ~done)
-            scores[new] = (self.vectors[new] * query).sum(axis=1)
+            scores[new] = np.einsum("ij,j->i", self.vectors[new], query)
             done[new] = True
             found = np.flatnonzero(scores > -np.inf)
             if len(found) >= k:
