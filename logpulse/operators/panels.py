@@ -100,19 +100,21 @@ def _classified(latest: DataFrame, series: DataFrame, regions: DataFrame, freshn
     return rows.withColumn("fresh", fresh).withColumn("shows", shows).drop("_cp", "_ck", "_rc")
 
 
-def shown_points(latest: DataFrame, series: DataFrame, regions: DataFrame, group=(), freshness_s=FRESHNESS_SECONDS) -> DataFrame:
+def shown_points(
+    latest: DataFrame, series: DataFrame, regions: DataFrame, group=(), freshness_s=FRESHNESS_SECONDS, region_codes: bool = True
+) -> DataFrame:
     """Every panel's points as ``(group..., panel, series_key, count)``.
 
     A series panel shows each configured series (0 when stale), orders its
-    fresh row, the map each fresh mapped country by region code, the pies
-    each fresh family.
+    fresh row, the map each fresh mapped country (by region code, or by its key
+    without ``region_codes``), the pies each fresh family.
     """
     group = list(group)
     rows = _classified(latest, series, regions, freshness_s).where(F.col("shows"))
     count = F.when(F.col("metric").isin(*SERIES_PANELS) & ~F.col("fresh"), F.lit(0).cast("long")).otherwise(
         F.col("count")
     )
-    key = F.when(F.col("metric") == "countries", F.col("iso_a2")).otherwise(F.col("series_key"))
+    key = F.when((F.col("metric") == "countries") & F.lit(region_codes), F.col("iso_a2")).otherwise(F.col("series_key"))
     return rows.select(*group, F.col("metric").alias("panel"), key.alias("series_key"), count.alias("count"))
 
 

@@ -12,14 +12,20 @@ reference and are compared on that subset.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent
 
 
+def _text(path: Path) -> str:
+    """A file's SQL; ``{{file}}`` in it stands for the SQL of another file in this folder."""
+    return re.sub(r"\{\{(.+?)\}\}", lambda m: _text(SQL_DIR / m[1]), path.read_text())
+
+
 def oracle_queries() -> dict[str, str]:
     """``{query name: SQL}`` for every query that has full reference SQL."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.endswith(VALID_UTF8)}
+    return {p.stem: _text(p) for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.endswith(VALID_UTF8)}
 
 
 VALID_UTF8 = "_valid_utf8"

@@ -9,9 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logpulse.schemas import RECORD_COLUMNS
-from logpulse.session import run_dir, task_slots, use_utc
+from logpulse.session import instant_lit, run_dir, task_slots, use_utc
 from logpulse.sources.messages import stream_messages
 from logpulse.sources.tables import read_table, table_path
 from logpulse.streaming import jobs
@@ -42,11 +43,14 @@ def stream_access_records(spark: SparkSession, folder: str, root: str | None = N
     return jobs.read_records(spark, f"{root}/parsed").select("topic_partition", "msg_offset", *RECORD_COLUMNS)
 
 
-def stream_access_metrics(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Store content after the metric stream has consumed the topic."""
+def stream_access_metrics(spark: SparkSession, folder: str, root: str | None = None, until=None) -> DataFrame:
+    """Store content after the metric stream has consumed the topic, or its messages that arrived by ``until``."""
     use_utc(spark)
     jobs.use_rocksdb_state(spark)
     root = root or run_dir(spark, "access-metrics")
     rules = read_table(spark, folder, "agent_rules")
-    paths = jobs.access_metrics(spark, _landed_message_stream(spark, folder), rules, root)
+    messages = _landed_message_stream(spark, folder)
+    if until is not None:
+        messages = messages.where(F.col("arrival_time") <= instant_lit(until))
+    paths = jobs.access_metrics(spark, messages, rules, root)
     return jobs.read_store(spark, paths["store"])

@@ -9,9 +9,9 @@ from collections import Counter
 
 import duckdb
 
-from logpulse.plans import counts, dashboard, export, quality, records, replay, store_jobs, streams, synth
+from logpulse.plans import counts, dashboard, export, quality, records, replay, store_jobs, streams, synth, traffic, visits
 
-JOB_MODULES = (counts, dashboard, export, quality, records, replay, store_jobs, streams, synth)
+JOB_MODULES = (counts, dashboard, export, quality, records, replay, store_jobs, streams, synth, traffic, visits)
 
 
 def job(name: str):
