@@ -57,6 +57,24 @@ def test_links_of_planted_copies(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
 
 
+def test_links_between_groups_of_close_copies(spark):
+    # Made-up vectors: 40 pairs of groups of ten, each vector closer to its own group than to the linked one.
+    rng = np.random.default_rng(5)
+    v = rng.standard_normal((4000, 64))
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    for pair in range(40):
+        a, b = v[pair * 20].copy(), v[pair * 20 + 1] - v[pair * 20 + 1] @ v[pair * 20] * v[pair * 20]
+        other = 0.94 * a + np.sqrt(1 - 0.94**2) * b / np.linalg.norm(b)
+        v[pair * 20 : pair * 20 + 20] = np.repeat([a, other], 10, axis=0) + 0.012 * rng.standard_normal((20, 64))
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    near = v @ v.T >= 0.9
+    np.fill_diagonal(near, False)
+    assert near[:10, 10:20].all()
+    got = {r.vec_id: r for r in near_vectors(spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")).collect()}
+    assert [got[i].n_links for i in range(len(v))] == near.sum(axis=1).tolist()
+    assert [got[i].component_id for i in range(800)] == [i // 20 * 20 for i in range(800)]
+
+
 def test_links_of_odd_vectors(spark):
     vectors = spark.createDataFrame(ODD_VECTORS, "vec_id long, embedding array<double>")
     got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(vectors).collect()}
