@@ -1,20 +1,21 @@
-"""Main text of web pages from the template that a host's pages share.
-
-Pages of one host are filled into the same template. An element belongs to it
-if it occurs equally often on every page, so elements with one occurrence
-vector form an equivalence class. Vectors are never gathered: their sums and
-random projections identify them, and Spark adds those up per host. The classes
-nest into the host's template, and the slot that holds most of the text that is
-not navigation, adverts and the like is the article's.
+"""Main text of web pages without the template that a host's pages share.
+
+Pages of one host are filled into the same template. Containers and texts that
+occur equally often on every page have one occurrence vector and form an
+equivalence class. Vectors are never gathered: their sums and random projections
+identify them, and Spark adds those up per host. A text in the class of its own
+container comes with the template. All other text that is not navigation, adverts
+and the like is the article's, whatever containers it is spread over.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter
 from html import unescape
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,9 +34,9 @@ ASIDES = frozenset(
     "nav navigation menu header footer aside sidebar form ad ads advert advertisement banner sponsored promo cookie cookies notice consent "
     "comment comments disqus share social related newsletter subscribe breadcrumb breadcrumbs complementary contentinfo dialog popup modal".split()
 )
-#: Share of a host's pages that an element of the template occurs on, and of the text that the article's slot holds.
+#: Share of a host's pages, and number of them, that a text of the template occurs on at least; fewer pages don't tell it from quotations.
 SUPPORT = 0.5
-MAIN_SHARE = 0.6
+LEAST_PAGES = 4
 
 
 def _label(tag: str, attributes: str) -> tuple[str, bool]:
@@ -77,72 +78,61 @@ def blocks(html: str) -> tuple[list[tuple[str, str]], list[str]]:
     return found, containers
 
 
+def _node(path: str, text: str = "") -> int:
+    """A signed 64-bit name for a container, or for a text in it."""
+    return xxhash.xxh3_64_intdigest(f"{path}\0{text}".encode(errors="replace")) - 2**63
+
+
 def _elements(batches):
-    """Per page and container path: how often it occurs and how much text is under it."""
+    """How often each container, and each text directly in one, occurs on a page."""
     for batch in batches:
         rows = []
         for host, page, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             texts, containers = blocks(html)
-            counts, letters = defaultdict(int), defaultdict(int)
-            for path in containers:
-                counts[path] += 1
-            for path, text in texts:
-                while path:
-                    letters[path] += len(text)
-                    path = path.rpartition("/")[0]
-            whole = sum(len(text) for _, text in texts)
-            rows += [(host, page, path, n, letters[path], whole) for path, n in counts.items()]
-        columns = list(zip(*rows, strict=True)) or [[]] * 6
-        kinds = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "page", "path", "n", "letters", "whole"])
+            rows += [(host, page, _node(path), None, n) for path, n in Counter(["", *containers]).items()]
+            rows += [(host, page, _node(path, text), _node(path), n) for (path, text), n in Counter(texts).items()]
+        columns = list(zip(*rows, strict=True)) or [[]] * 5
+        kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "page", "node", "parent", "n"])
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """The article's slot in each host's template: columns host, slot.
+    """The texts of each host's template: columns host, fixed (their names).
 
     ``pages`` has host, page (a hash) and html. An element's class is told by its number of
-    pages and occurrences and by two random projections of its occurrence
-    vector; classes of elements that occur once on each page they are on make the skeleton.
+    pages and occurrences and by two random projections of its occurrence vector.
     """
-    elements = pages.mapInArrow(_elements, "host string, page long, path string, n long, letters long, whole long")
+    elements = pages.mapInArrow(_elements, "host string, page long, node long, parent long, n long")
     mix = lambda salt: F.sum(F.col("n") * F.pmod(F.xxhash64("page", F.lit(salt)), F.lit(1_000_003)))
-    vectors = elements.groupBy("host", "path").agg(
-        F.count("*").alias("pages"), F.sum("n").alias("times"), mix(1).alias("mix1"), mix(2).alias("mix2"), F.sum("letters").alias("letters"), F.sum("whole").alias("whole")
-    )
+    vectors = elements.groupBy("host", "node", "parent").agg(F.count("*").alias("pages"), F.sum("n").alias("times"), mix(1).alias("mix1"), mix(2).alias("mix2"))
     size = pages.groupBy("host").count()
-    classes = ["host", "pages", "times", "mix1", "mix2"]
-    skeleton = (
-        vectors.join(size, "host")
-        .where((F.col("pages") == F.col("times")) & (F.col("pages") >= SUPPORT * F.col("count")))
-        .withColumn("members", F.count("*").over(Window.partitionBy(*classes)))
-        .where(F.col("letters") >= MAIN_SHARE * F.col("whole"))
-    )
-    # The innermost slot that still holds the text; of equals, the one of the larger class.
-    depth = F.size(F.split("path", "/"))
-    return skeleton.groupBy("host").agg(F.max_by("path", F.struct(depth, "members", "pages", "path")).alias("slot"))
+    frequent = vectors.where(F.col("pages") >= LEAST_PAGES).join(size, "host").where(F.col("pages") >= SUPPORT * F.col("count"))
+    own_class = Window.partitionBy("host", F.coalesce("parent", "node"), "pages", "times", "mix1", "mix2")
+    fixed = frequent.withColumn("with_container", F.max(F.col("parent").isNull()).over(own_class)).where("with_container AND parent IS NOT NULL")
+    return fixed.groupBy("host").agg(F.collect_list("node").alias("fixed"))
 
 
 def extract_articles(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Add ``article``: the page's main text, blocks joined by an empty line.
 
-    Pages whose host has no common slot, or that lack it, give all text outside
-    of asides. A null or empty page gives an empty text.
+    Pages with no text but the template's give all text outside of asides. A null
+    or empty page gives an empty text.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[^/?#]*//([^/?#]*)", 1)), F.lit(""))
     source = F.coalesce(F.col(html), F.lit(""))
-    slots = host_templates(pages.select(host.alias("host"), F.xxhash64(url, html).alias("page"), source.alias("html")))
+    templates = host_templates(pages.select(host.alias("host"), F.xxhash64(url, html).alias("page"), source.alias("html")))
 
     @F.arrow_udf("string")
-    def article(htmls: pa.Array, slots: pa.Array) -> pa.Array:
+    def article(htmls: pa.Array, fixed: pa.Array) -> pa.Array:
         out = []
-        for page, slot in zip(htmls, slots, strict=True):
-            texts, slot = blocks(page.as_py())[0], slot.as_py()
-            inside = [t for path, t in texts if slot and (path == slot or path.startswith(slot + "/"))]
-            out.append("\n\n".join(inside or [t for _, t in texts]))
+        for page, names in zip(htmls, fixed, strict=True):
+            texts, names = blocks(page.as_py())[0], set(names.as_py() or ())
+            own = [t for path, t in texts if _node(path, t) not in names] if names else []
+            out.append("\n\n".join(own or [t for _, t in texts]))
         return pa.array(out, pa.string())
 
-    slots = slots.select(F.col("host").alias("_host"), F.col("slot").alias("_slot"))
-    return pages.withColumn("_host", host).join(slots, "_host", "left").withColumn("article", article(source, F.col("_slot"))).drop("_host", "_slot")
+    templates = templates.select(F.col("host").alias("_host"), F.col("fixed").alias("_fixed"))
+    return pages.withColumn("_host", host).join(templates, "_host", "left").withColumn("article", article(source, F.col("_fixed"))).drop("_host", "_fixed")
 
 
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:

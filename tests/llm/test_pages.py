@@ -23,6 +23,17 @@ def test_template_of_a_site(spark):
     assert [found[i] for i in (90, 91, 92, 93)] == ["", "", "plain & text", "one\n\ntwo"]
 
 
+def test_article_spread_over_containers(spark):
+    # A made-up site: headline and lead stand outside the body, lists and tables inside it, and a fixed box in between.
+    site = "<body><article><h1>Head {0}</h1><p>Lead {0}</p><div class=box>Read our letter</div><div class=body><p>{1}</p><ul><li>Item {0}</li></ul></div></article></body>"
+    rows = [(f"http://a.example/{i}", site.format(i, f"long text {i} " * 40)) for i in range(6)]
+    rows.append(("http://b.example/", f"<article><p>Before</p><table><tr><td>{'cell ' * 90}</td></tr></table><p>After</p></article>"))
+    found = {r.url: r.article for r in extract_articles(spark.createDataFrame(rows, "url string, html string")).collect()}
+    for i in range(6):
+        assert found[f"http://a.example/{i}"] == f"Head {i}\n\nLead {i}\n\n{(f'long text {i} ' * 40).strip()}\n\nItem {i}"
+    assert found["http://b.example/"] == f"Before\n\n{('cell ' * 90).strip()}\n\nAfter"
+
+
 def test_page_table(spark):
     folder = data_dir("sf0.01")
     pages = {r.page_id: r.html for r in table(spark, folder, "pages").collect()}
