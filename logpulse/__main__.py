@@ -1,10 +1,14 @@
-"""Run one job from the command line.
+"""Run one job from the command line, or start the continuous one.
 
     python -m logpulse <job> <tables-folder> [--out PATH] [--show N] [--as-of TIME]
+    python -m logpulse start <tables-folder> --root PATH (--landing PATH | --kafka SERVERS)
 
 ``<job>`` is any job of ``logpulse.plans`` (for example ``metric_rows``,
 ``panel_feed``, ``stream_access_metrics``); ``--list`` prints them. The
 result is written as Parquet to ``--out`` or shown on the console.
+
+``start`` counts messages from a landing folder or a topic until it is stopped; everything it
+keeps is under ``--root``, where it also resumes. The tables folder has the rules, chart series and map regions.
 """
 
 from __future__ import annotations
@@ -15,9 +19,21 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from logpulse.plans import counts, dashboard, export, quality, records, replay, store_jobs, streams, synth
+from logpulse.plans import counts, dashboard, export, live, quality, records, replay, store_jobs, streams, synth, traffic, visitors, visits
+from logpulse.sources.messages import stream_kafka, stream_messages
+from logpulse.sources.tables import read_table
+from logpulse.streaming.service import keep_running
+
+MODULES = (records, counts, quality, dashboard, store_jobs, replay, streams, export, synth, traffic, visits, visitors, live)
 
-MODULES = (records, counts, quality, dashboard, store_jobs, replay, streams, export, synth)
+
+def start(args, parser) -> None:
+    """Run the continuous job until it is stopped, or for ``--rounds`` minutes."""
+    if not args.root or bool(args.landing) == bool(args.kafka):
+        parser.error("start needs --root, and either --landing or --kafka")
+    spark = SparkSession.builder.appName("logpulse").getOrCreate()
+    messages = stream_messages(spark, args.landing) if args.landing else stream_kafka(spark, args.kafka)
+    keep_running(spark, messages, *[read_table(spark, args.folder, name) for name in ("agent_rules", "series_config", "map_regions")], args.root, args.rounds)
 
 
 def jobs() -> dict:
@@ -40,12 +56,19 @@ def main(argv=None) -> int:
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--as-of", help="snapshot time for store and panel jobs (ISO 8601, UTC)")
+    parser.add_argument("--root", help="start: where its tables and checkpoints are")
+    parser.add_argument("--landing", help="start: folder in which message files land")
+    parser.add_argument("--kafka", help="start: bootstrap servers of the topic")
+    parser.add_argument("--rounds", type=int, help="start: stop after so many minutes")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
         print("\n".join(sorted(available)))
         return 0
+    if args.job == "start" and args.folder:
+        start(args, parser)
+        return 0
     if args.job not in available or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder; see --list")
     fn = available[args.job]

@@ -13,9 +13,19 @@ WINDOW_SECONDS = 60
 RETENTION_SECONDS = 3600
 FRESHNESS_SECONDS = 60
 
-# Lateness the event-time stream accepts before it drops a line.
+# Lateness up to which streams that keep state (visits, retries) remember what they have seen.
 STREAM_LATENESS_SECONDS = 6 * 3600
 
+# How far a server's clock may run ahead before the repeats of its lines go unnoticed.
+RETRY_CLOCK_SECONDS = 3600
+
+# The stream's store knows by which half minute each count had arrived.
+ARRIVAL_SECONDS = 30
+
+# The dashboard polls all panels once a minute, this many seconds into it.
+POLL_SECONDS = 60
+POLL_AT_SECOND = 30
+
 # Micro-batch interval of the continuous jobs.
 TRIGGER_INTERVAL = "10 seconds"
 

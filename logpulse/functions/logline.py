@@ -21,31 +21,34 @@ from pyspark.sql import functions as F
 
 # The full line, anchored at both ends. Groups: 1-4 tokens; 5-10 day, month
 # name, year, hour, minute, second; 11-13 offset sign, hours, minutes; 14-16
-# method, endpoint, protocol; 17 status; 18 size; 19 user agent. A second
-# trailing field (a referer written after the agent) is matched, not kept.
+# method, endpoint, protocol; 17 status; 18 size; 19 and 20 the trailing fields:
+# the user agent alone, or a referer and the user agent.
 LINE_PATTERN = (
     r"^(\S+) (\S+) (\S+) (\S+) "
     r"\[(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2})\s([+-])(\d{2})(\d{2})\] "
     r'"(\S+)(?: (\S+))?(?: (\S+))?"'
     r" (\d{3}|-) (\d+|-)"
-    r'\s?"?([^"]*)"?(?:\s?"?[^"]*"?)?$'
+    r'\s?"?([^"]*)"?(?:\s?"?([^"]*)"?)?$'
 )
 
 GROUPS = 19
 # No group but the last can hold a space, so any other byte of a line is safe.
 SEPARATOR = " "
 
-# Three-letter English month abbreviations, January first; matched in any case.
-MONTHS = "janfebmaraprmayjunjulaugsepoctnovdec"
+# English month abbreviations, January first; matched in any case.
+MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 # Reject reasons, in the order they are tested; the first that applies wins.
 REJECT_REASONS = ("no_match", "bad_time", "bad_status", "bad_size")
 
 
-def rewrite_line(line: Column) -> Column:
-    """The line's 19 capture groups joined by spaces; the line itself if it does not match."""
+def rewrite_line(line: Column, second_field: bool = False) -> Column:
+    """The line's first 19 capture groups joined by spaces; the line itself if it does not match.
+
+    With ``second_field`` the 20th follows after a quote, which neither of the two can hold.
+    """
     replacement = SEPARATOR.join(f"${i}" for i in range(1, GROUPS + 1))
-    return F.regexp_replace(line, LINE_PATTERN, replacement)
+    return F.regexp_replace(line, LINE_PATTERN, replacement + ('"$20' if second_field else ""))
 
 
 def split_groups(rewritten: Column, line: Column) -> Column:
@@ -60,8 +63,7 @@ def line_parts(line: Column) -> Column:
 
 def month_number(name: Column) -> Column:
     """1-12 for an English month abbreviation in any case, else NULL."""
-    pos = F.instr(F.lit(MONTHS), F.lower(name))
-    return F.when((F.length(name) == 3) & (pos % 3 == 1), ((pos + 2) / 3).cast("int"))
+    return F.nullif(F.array_position(F.array(*map(F.lit, MONTHS)), F.lower(name)), F.lit(0)).cast("int")
 
 
 def days_in_month(year: Column, month: Column) -> Column:

@@ -10,13 +10,14 @@ window holding any record.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logpulse.config import WINDOW_SECONDS
 from logpulse.functions.agents import with_families
 from logpulse.functions.endpoint import is_checkout, is_search, search_keyword
 from logpulse.operators.windows import window_end
+from logpulse.session import task_slots
 
 ORDER_KEY = "0"
 
@@ -69,37 +70,44 @@ def metric_rows(
     )
 
 
-def _window_grid(first: Column, last: Column, length_s: int) -> DataFrame:
-    """One row per window end from ``first`` to ``last`` (scalar columns); none if NULL."""
-    from pyspark.sql import SparkSession
+#: Windows that one row stands for while empty windows are dealt out to the tasks.
+GRID_BLOCK = 1440
 
-    spark = SparkSession.getActiveSession()
-    step = F.make_dt_interval(secs=F.lit(length_s))
-    return spark.range(1).select(F.explode(F.sequence(first, last, step)).alias("timestamp"))
 
+def order_series(per_window: DataFrame, length_s: int = WINDOW_SECONDS, first_order: int | None = None) -> DataFrame:
+    """Checkouts of every window from the first one with a checkout on, 0 for windows without any.
 
-def order_zero_rows(rows: DataFrame, length_s: int = WINDOW_SECONDS) -> DataFrame:
-    """Zero orders rows for windows with no checkout.
-
-    ``rows`` are metric rows of all metrics. The grid runs from the first
-    window holding a checkout to the last window holding any record; both
-    bounds are scalar subqueries of the same plan, and the grid has one row
-    per minute of the span.
+    ``per_window`` has timestamp and count (checkouts, maybe 0) for each window that holds any record, and
+    ``first_order`` is the first checkout's window (in seconds) if it is no longer among them. Each of
+    them also stands for the empty windows up to the next one. Long gaps are cut into blocks and dealt to all tasks before
+    they turn into rows, so a line dated thousands of years ahead costs time but no memory.
     """
-    first = rows.where(F.col("metric") == "orders").agg(F.min("timestamp")).scalar()
-    last = rows.agg(F.max("timestamp")).scalar()
-    seen = rows.where(F.col("metric") == "orders").select("timestamp")
-    return _window_grid(first, last, length_s).join(seen, "timestamp", "left_anti").select(
-        F.lit("orders").alias("metric"),
-        F.lit(ORDER_KEY).alias("series_key"),
-        "timestamp",
-        F.lit(0).cast("long").alias("count"),
-    )
+    order = Window.orderBy("at")  # a row for each minute with traffic, however much there was
+    windows = per_window.select(F.unix_seconds("timestamp").alias("at"), F.col("count").cast("long").alias("count"))
+    begun = windows.select(
+        "at", "count", F.max("count").over(order).alias("most"), (F.coalesce(F.lead("at").over(order), F.col("at") + length_s) - length_s).alias("last")
+    ).where((F.col("most") > 0) | F.coalesce(F.col("at") >= F.lit(first_order), F.lit(False)))
+    blocks = begun.select("at", "count", "last", F.explode(F.sequence("at", "last", F.lit(length_s * GRID_BLOCK))).alias("start"))
+    end = F.least(F.col("last"), F.col("start") + length_s * (GRID_BLOCK - 1))
+    every = blocks.repartition(task_slots(per_window.sparkSession)).select("at", "count", F.explode(F.sequence("start", end, F.lit(length_s))).alias("window"))
+    return every.select(F.timestamp_seconds("window").alias("timestamp"), F.when(F.col("window") == F.col("at"), F.col("count")).otherwise(0).alias("count"))
+
+
+def order_rows(rows: DataFrame, length_s: int = WINDOW_SECONDS, first_order: int | None = None) -> DataFrame:
+    """The orders rows of a table of metric rows, with a 0 for each window without a checkout after the first one."""
+    checkouts = F.sum(F.when(F.col("metric") == "orders", F.col("count")).otherwise(0))
+    series = order_series(rows.groupBy("timestamp").agg(checkouts.alias("count")), length_s, first_order)
+    return series.select(F.lit("orders").alias("metric"), F.lit(ORDER_KEY).alias("series_key"), "timestamp", "count")
+
+
+def order_zero_rows(rows: DataFrame, length_s: int = WINDOW_SECONDS) -> DataFrame:
+    """Zero orders rows for windows with no checkout; ``rows`` are metric rows of all metrics."""
+    return order_rows(rows, length_s).where("count = 0")
 
 
-def metric_rows_with_order_zeros(rows: DataFrame, length_s: int = WINDOW_SECONDS) -> DataFrame:
+def metric_rows_with_order_zeros(rows: DataFrame, length_s: int = WINDOW_SECONDS, first_order: int | None = None) -> DataFrame:
     """Metric rows plus the orders zero rows."""
-    return rows.unionByName(order_zero_rows(rows, length_s))
+    return rows.where("metric != 'orders'").unionByName(order_rows(rows, length_s, first_order))
 
 
 def searches_per_window(records: DataFrame, time_col="event_time", length_s=WINDOW_SECONDS) -> DataFrame:
@@ -125,25 +133,10 @@ def key_per_window(records: DataFrame, key, name: str, time_col="event_time", le
 
 
 def orders_per_window(records: DataFrame, time_col="event_time", length_s=WINDOW_SECONDS) -> DataFrame:
-    """Checkouts per window, zero-filled; ``id`` is always 0.
-
-    The per-window counts feed both the grid bounds (a one-row aggregate
-    exploded into one row per minute) and the join, as one subtree, so the
-    records are parsed and shuffled once.
-    """
+    """Checkouts per window, zero-filled; ``id`` is always 0."""
     stamped = records.select(
         window_end(F.col(time_col), length_s).alias("timestamp"),
         is_checkout(F.col("endpoint")).alias("checkout"),
     )
     per_window = stamped.groupBy("timestamp").agg(F.count_if("checkout").alias("count"))
-    step = F.make_dt_interval(secs=F.lit(length_s))
-    bounds = per_window.agg(
-        F.min(F.when(F.col("count") > 0, F.col("timestamp"))).alias("first"),
-        F.max("timestamp").alias("last"),
-    )
-    grid = bounds.select(F.explode(F.sequence("first", "last", step)).alias("timestamp"))
-    return grid.join(per_window, "timestamp", "left").select(
-        F.lit(0).alias("id"),
-        "timestamp",
-        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
-    )
+    return order_series(per_window, length_s).select(F.lit(0).alias("id"), "timestamp", "count")

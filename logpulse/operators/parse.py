@@ -22,15 +22,17 @@ from logpulse.functions.logline import (
 from logpulse.schemas import RECORD_COLUMNS
 
 
-def parse_lines(df: DataFrame, line_col: str = "line", keep=()) -> DataFrame:
+def parse_lines(df: DataFrame, line_col: str = "line", keep=(), has_referer: bool = False) -> DataFrame:
     """Parse ``line_col``; carry the ``keep`` columns through.
 
     Output: ``keep`` columns, ``raw``, the record columns and ``reject_reason``.
+    The first trailing field of a line is its user agent. With ``has_referer``, lines that have a second one
+    carry a referer before the agent, and a column ``referer`` follows the record columns.
     The pattern runs once per line: its groups are materialised as an array
     by a generator, so later filters on the result cannot re-run it.
     """
     keep = list(keep)
-    typed = _typed(_matched(df, line_col, keep, raw=True), keep)
+    typed = _typed(_matched(df, line_col, keep, raw=True, second_field=has_referer), keep)
     p = F.col("p")
     year, month, day = F.col("_year"), F.col("_month"), F.col("_day")
     hour, minute, second = F.col("_hour"), F.col("_minute"), F.col("_second")
@@ -63,6 +65,10 @@ def parse_lines(df: DataFrame, line_col: str = "line", keep=()) -> DataFrame:
         "user_agent": p[18],
         "event_time": event_instant(wall, F.col("_offset")),
     }
+    if has_referer:
+        first, second = (F.split_part(p[18], F.lit('"'), F.lit(i)) for i in (1, 2))
+        two = second.rlike(r"\S")
+        fields |= {"user_agent": F.when(two, second).otherwise(first), "referer": F.when(two, first)}
     with_reason = typed.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
     return with_reason.select(
@@ -73,7 +79,7 @@ def parse_lines(df: DataFrame, line_col: str = "line", keep=()) -> DataFrame:
     )
 
 
-def _matched(df: DataFrame, line_col: str, keep, raw: bool) -> DataFrame:
+def _matched(df: DataFrame, line_col: str, keep, raw: bool, second_field: bool = False) -> DataFrame:
     """``keep`` columns, optionally ``raw``, and ``p``: the line's groups or NULL.
 
     The rewritten line is produced by a generator (one row in, one row out),
@@ -81,7 +87,7 @@ def _matched(df: DataFrame, line_col: str, keep, raw: bool) -> DataFrame:
     pattern is evaluated exactly once per line.
     """
     line = F.col(line_col)
-    staged = df.select(*keep, line.alias("raw"), F.inline(F.array(F.struct(rewrite_line(line).alias("_rw")))))
+    staged = df.select(*keep, line.alias("raw"), F.inline(F.array(F.struct(rewrite_line(line, second_field).alias("_rw")))))
     return staged.select(
         *keep,
         *(["raw"] if raw else []),

@@ -23,6 +23,11 @@ def _text(path: Path) -> str:
     return re.sub(r"\{\{(.+?)\}\}", lambda m: _text(SQL_DIR / m[1]), path.read_text())
 
 
+def reference_sql(name: str) -> str:
+    """The SQL of one file beside this module."""
+    return _text(SQL_DIR / name)
+
+
 def oracle_queries() -> dict[str, str]:
     """``{query name: SQL}`` for every query that has full reference SQL."""
     return {p.stem: _text(p) for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.endswith(VALID_UTF8)}

@@ -39,6 +39,16 @@ def split_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return parse_ops.split_rejects(parsed_messages(spark, folder), keep=("topic_partition", "msg_offset"))
 
 
+def records_with_referer(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted records with their referer and agent told apart, and the agent's families.
+
+    For logs that carry a referer before the user agent, where ``split_rejects`` takes the referer for the agent.
+    """
+    records = parse_ops.parse_lines(_lines(spark, folder), "line", keep=("topic_partition", "msg_offset"), has_referer=True)
+    classified = with_families(records.where("reject_reason IS NULL"), read_table(spark, folder, "agent_rules"))
+    return classified.select("topic_partition", "msg_offset", "referer", "user_agent", "browser", "os")
+
+
 def access_rejects(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Rejected lines with their first failing reason, written to a quarantine table.
 

@@ -15,6 +15,8 @@ rewrites only the partitions it touches.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from logpulse.operators.metrics import metric_pairs, order_zero_rows
 from logpulse.operators.parse import parse_lines
 from logpulse.operators.store import resolve_writes, with_expiry
 from logpulse.operators.windows import window_end
+from logpulse.schemas import METRIC_KEYS
 from logpulse.session import remove_run_dir, run_dir, use_utc
 from logpulse.sources.logs import clean_archive_lines
 from logpulse.sources.tables import read_table, spread
@@ -66,6 +69,36 @@ def metric_upsert(spark: SparkSession, folder: str, table: str | None = None) ->
     return store_view(spark, table)
 
 
+def create_metric_tables(spark: SparkSession, database: str) -> None:
+    """Create the six result tables in ``database``, each under its own name and with its own key column, if absent."""
+    for metric, (key, key_type) in METRIC_KEYS.items():
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{metric} (`{key}` {key_type.simpleString()}, `timestamp` timestamp, count bigint) USING parquet")
+
+
+def metric_tables(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Fill the six result tables from the metric writes, and report their keys and sizes.
+
+    The tables can then be read by name, such as ``SELECT keyword, count FROM <database>.searches``. ``database``
+    (default: a new one in the shared folder) also holds the merged writes, so a later run adds to what is there.
+    Keys of orders and requests that are no plain 32-bit integers have no row.
+    """
+    use_utc(spark)
+    if database is None:
+        place = run_dir(spark, "metric_tables")
+        database = place.rsplit("/", 1)[-1].replace("-", "_")
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{place}'")
+    create_metric_tables(spark, database)
+    store = f"{spark.catalog.getDatabase(database).locationUri}/merged_writes"
+    upsert_writes(spark, read_table(spark, folder, "metric_writes"), store)
+    rows, report = store_view(spark, store), []
+    for metric, (key, key_type) in METRIC_KEYS.items():
+        typed = F.col("series_key").try_cast(key_type)
+        content = rows.where((F.col("metric") == metric) & (typed.cast("string") == F.col("series_key"))).select(typed.alias(key), "stamp", "count")
+        content.write.insertInto(f"{database}.{metric}", overwrite=True)
+        report.append(spark.table(f"{database}.{metric}").agg(F.lit(metric).alias("table_name"), F.lit(key).alias("key_column"), F.lit(key_type.simpleString()).alias("key_type"), F.count("*").alias("rows")))
+    return reduce(DataFrame.unionByName, report)
+
+
 BACKFILL_PARTITIONS = ("metric", "window_day")
 BACKFILL_SCHEMA = "metric string, series_key string, timestamp timestamp, file_name string, count long, window_day date"
 

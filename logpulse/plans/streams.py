@@ -6,32 +6,29 @@ is read back from what the stream wrote.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.schemas import RECORD_COLUMNS
 from logpulse.session import instant_lit, run_dir, task_slots, use_utc
 from logpulse.sources.messages import stream_messages
-from logpulse.sources.tables import read_table, table_path
+from logpulse.sources.tables import read_table
 from logpulse.streaming import jobs
 
 
-def _landed_message_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream ``log_messages``: a folder of files, or one file among other tables."""
-    path = table_path(folder, "log_messages")
-    slots = task_slots(spark)
-    if "://" in path or os.path.isdir(path):
-        return stream_messages(spark, path, spread_to=slots)
-    return stream_messages(spark, folder, file_glob="log_messages.parquet", spread_to=slots)
+def landed_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream ``log_messages``, a file or a folder of files among other tables.
+
+    It is named by a pattern, which lets a job resume with new messages from another folder.
+    """
+    return stream_messages(spark, f"{folder.rstrip('/')}/log_messages.*", spread_to=task_slots(spark))
 
 
 def log_stream_source(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Every message once, decoded, as captured by a checkpointed stream."""
     use_utc(spark)
     root = root or run_dir(spark, "message-capture")
-    jobs.capture_messages(_landed_message_stream(spark, folder), f"{root}/messages", f"{root}/checkpoint")
+    jobs.capture_messages(landed_messages(spark, folder), f"{root}/messages", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/messages").select("topic", "topic_partition", "msg_offset", "arrival_time", "value")
 
 
@@ -39,17 +36,16 @@ def stream_access_records(spark: SparkSession, folder: str, root: str | None = N
     """Records table written by the ingest stream (rejects go to its quarantine)."""
     use_utc(spark)
     root = root or run_dir(spark, "access-records")
-    jobs.ingest_records(_landed_message_stream(spark, folder), f"{root}/parsed", f"{root}/checkpoint")
+    jobs.ingest_records(landed_messages(spark, folder), f"{root}/parsed", f"{root}/checkpoint")
     return jobs.read_records(spark, f"{root}/parsed").select("topic_partition", "msg_offset", *RECORD_COLUMNS)
 
 
 def stream_access_metrics(spark: SparkSession, folder: str, root: str | None = None, until=None) -> DataFrame:
     """Store content after the metric stream has consumed the topic, or its messages that arrived by ``until``."""
     use_utc(spark)
-    jobs.use_rocksdb_state(spark)
     root = root or run_dir(spark, "access-metrics")
     rules = read_table(spark, folder, "agent_rules")
-    messages = _landed_message_stream(spark, folder)
+    messages = landed_messages(spark, folder)
     if until is not None:
         messages = messages.where(F.col("arrival_time") <= instant_lit(until))
     paths = jobs.access_metrics(spark, messages, rules, root)

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logpulse.functions.endpoint import SEARCH_PATH, is_checkout, is_search, path_of, query_param
-from logpulse.session import stage_table, use_utc
+from logpulse.plans.streams import landed_messages
+from logpulse.session import run_dir, stage_table, use_utc
 from logpulse.sources.logs import message_records
-
-PAUSE_SECONDS = 1800
+from logpulse.streaming.visits import PAUSE_SECONDS, read_visits, stream_visits
 
 
 def _run_start(begins: str, ends: str, within: list[str], pause_s: int):
@@ -55,18 +55,16 @@ def joined_visits(pieces: DataFrame, pause_s: int = PAUSE_SECONDS) -> DataFrame:
     return starts.withColumn("started_at", F.max("start").over(order)).drop("start")
 
 
-def visit_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def visit_sessions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """One row per visit: length, entry page, requests, searches and checkouts.
 
-    A visit ends when its host sends nothing for more than 30 minutes of log time.
+    A visit ends when its host sends nothing for more than 30 minutes of log time. The log is read as a stream;
+    called again with the same ``root``, the job goes on with the messages that are new.
     """
     use_utc(spark)
-    visits = joined_visits(visit_pieces(message_records(spark, folder)))
-    return visits.groupBy("host", "started_at").agg(
-        F.max("piece_end").alias("ended_at"),
-        *[F.sum(c).alias(c) for c in ("requests", "searches", "checkouts")],
-        F.min("first")["endpoint"].alias("entry_endpoint"),
-    )
+    root = root or run_dir(spark, "visits")
+    stream_visits(spark, landed_messages(spark, folder), root)
+    return read_visits(spark, root)
 
 
 def keyword_conversion(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,21 +80,43 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration())
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` with its scheme: one without a scheme is on Spark's default file system.
+def ensure_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder, on whatever file system its path names, if it is absent."""
+    hadoop_path, fs = _hadoop_path(spark, path)
+    fs.mkdirs(hadoop_path)
 
-    Code that opens files outside Spark needs this, or it would take such a
-    path for a folder of its own machine.
-    """
+
+def list_dir(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder."""
     hadoop_path, fs = _hadoop_path(spark, path)
-    full = fs.makeQualified(hadoop_path).toString()
-    return full.replace("file:/", "file:///", 1) if full.startswith("file:/") and "://" not in full else full
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
 
 
-def ensure_dir(spark: SparkSession, path: str) -> None:
-    """Create a folder, on whatever file system its path names, if it is absent."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """Content of a small text file."""
     hadoop_path, fs = _hadoop_path(spark, path)
-    fs.mkdirs(hadoop_path)
+    file = fs.open(hadoop_path)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8")
+    finally:
+        file.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears whole, under its name, or not at all."""
+    hadoop_path, fs = _hadoop_path(spark, path)
+    part, _ = _hadoop_path(spark, f"{path}.{uuid.uuid4().hex[:12]}.part")
+    file = fs.create(part, False)
+    file.write(bytearray(text.encode()))
+    file.close()
+    if not fs.rename(part, hadoop_path):
+        raise FileExistsError(path)
+
+
+def delete_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder; only for folders that the caller made itself."""
+    hadoop_path, fs = _hadoop_path(spark, path)
+    fs.delete(hadoop_path, True)
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
@@ -109,8 +131,7 @@ def remove_run_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder made by ``run_dir`` in this process; any other path is left alone."""
     if path in _CREATED:
         _CREATED.discard(path)
-        hadoop_path, fs = _hadoop_path(spark, path)
-        fs.delete(hadoop_path, True)
+        delete_dir(spark, path)
 
 
 def stage_table(df, name: str):

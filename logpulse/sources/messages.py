@@ -23,7 +23,6 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
 def stream_messages(
     spark: SparkSession,
     folder: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     spread_to: int | None = None,
 ) -> DataFrame:
@@ -35,8 +34,6 @@ def stream_messages(
     the parse; a topic with many partitions needs none.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("latestFirst", "false")
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(folder)

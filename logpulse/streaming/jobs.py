@@ -1,37 +1,41 @@
 """The continuous jobs.
 
-* ``capture_messages``   -- topic to a message table, every message once.
-* ``ingest_records``     -- messages to a records table plus a quarantine of
-  rejected lines, in one exactly-once file sink partitioned by outcome.
-* ``count_metrics``      -- records to the six per-minute metrics: one
-  stateful windowed count (watermark on the window end, update mode) written
-  to the store's write log each micro-batch.
-* ``access_metrics``     -- the whole pipeline, then the orders zero fill.
-
-* ``compact_store``      -- the store's live rows at a time, without expired
-  ones, written to a separate table (the log itself is only appended to).
-
-All of them checkpoint offsets and state in their ``checkpoint`` folder and
-resume from there after a stop: a restart neither loses nor repeats a window.
-With ``available_now=True`` a run consumes what is there and stops (replays,
-backfills, tests); otherwise it runs every ``TRIGGER_INTERVAL`` and the orders
-zero fill runs as a periodic batch step (``fill_order_zeros``).
+* ``capture_messages`` -- topic to a message table, every message once.
+* ``ingest_records``   -- messages to a table of records, with rejected lines and, if asked for, late ones set aside.
+* ``count_metrics``    -- records to the six per-minute metrics.
+* ``access_metrics``   -- the whole pipeline.
+
+Counting keeps no state. Each micro-batch appends what its own records add to
+each count, in which minute's window and by when they had arrived, and the sum of
+these changes is the store. So a line is counted however late it comes, a line dated far
+ahead disturbs no other, and the store can be read as it was at any earlier time.
+Every record also adds a 0 to the orders of its minute: zero orders are in the store as soon as the minute is.
+
+Offsets are checkpointed and sinks are exactly once, so a restart neither loses nor
+repeats a line. With ``available_now=True`` a run consumes what is there and
+stops (replays, backfills, tests); otherwise it runs every ``TRIGGER_INTERVAL``.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.config import METRICS, RETENTION_SECONDS, STREAM_LATENESS_SECONDS, TRIGGER_INTERVAL, WINDOW_SECONDS
-from logpulse.operators.metrics import metric_events, order_zero_rows
+from logpulse.config import ARRIVAL_SECONDS, RETENTION_SECONDS, TRIGGER_INTERVAL, WINDOW_SECONDS
+from logpulse.functions.agents import with_families
+from logpulse.operators.metrics import ORDER_KEY, metric_pairs, metric_rows_with_order_zeros
 from logpulse.operators.parse import parse_lines
+from logpulse.operators.windows import window_end
 from logpulse.schemas import RECORD_COLUMNS
-from logpulse.session import ensure_dir, qualified
+from logpulse.session import ensure_dir
 from logpulse.sources.messages import decode_value
-from logpulse.streaming.write_log import WriteLogSink, append_rows
 
 RECORD_KEEP = ("topic_partition", "msg_offset", "arrival_time")
+CHANGE_KEY = ("metric", "series_key", "timestamp", "arrived_by")
+CHANGE_SCHEMA = "metric string, series_key string, timestamp timestamp, arrived_by timestamp, count long"
+#: Rows that a task adds up at once.
+SUM_ROWS = 1_000_000
 
 
 def _trigger(writer, available_now: bool):
@@ -48,11 +52,19 @@ def _finish(query, available_now: bool):
     return query
 
 
+def append_stream(rows: DataFrame, out_dir: str, checkpoint: str, available_now: bool, keep: str | None = None):
+    """Append a stream's rows to a table, each once. With ``keep`` (such as ``2h``) the table forgets files written longer ago."""
+    writer = rows.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
+    if keep:
+        writer = writer.option("retention", keep)
+    return _finish(_trigger(writer.outputMode("append"), available_now).start(), available_now)
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB with changelog checkpoints.
 
-    Six hours of windows over unbounded search words stay off the JVM heap,
-    and each micro-batch checkpoints only the changed keys.
+    Hours of visits and of seen lines stay off the JVM heap, and each
+    micro-batch checkpoints only the changed keys.
     """
     key = "spark.sql.streaming.stateStore.providerClass"
     spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
@@ -64,23 +76,25 @@ def capture_messages(messages: DataFrame, out_dir: str, checkpoint: str, availab
     rows = messages.select(
         "topic", "topic_partition", "msg_offset", "arrival_time", decode_value(F.col("msg_value")).alias("value")
     )
-    writer = rows.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
-    return _finish(_trigger(writer.outputMode("append"), available_now).start(), available_now)
+    return append_stream(rows, out_dir, checkpoint, available_now)
+
 
+def parsed_messages(messages: DataFrame, lateness_s: int | None = None) -> DataFrame:
+    """Messages parsed, with ``outcome``: ``record``, ``reject`` or ``late``.
 
-def parsed_messages(messages: DataFrame) -> DataFrame:
-    """Messages parsed, with ``outcome`` = ``record`` or ``reject``."""
+    A record is late if it arrived more than ``lateness_s`` after the end of its minute; without a limit none is.
+    """
     lines = messages.select(*RECORD_KEEP, decode_value(F.col("msg_value")).alias("line"))
-    return parse_lines(lines, "line", keep=RECORD_KEEP).withColumn(
-        "outcome", F.when(F.col("reject_reason").isNull(), F.lit("record")).otherwise(F.lit("reject"))
-    )
+    outcome = F.when(F.col("reject_reason").isNotNull(), F.lit("reject"))
+    if lateness_s is not None:
+        outcome = outcome.when(F.col("arrival_time") > window_end(F.col("event_time")) + F.make_dt_interval(secs=F.lit(lateness_s)), F.lit("late"))
+    return parse_lines(lines, "line", keep=RECORD_KEEP).withColumn("outcome", outcome.otherwise(F.lit("record")))
 
 
-def ingest_records(messages: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
-    """Parse messages into ``out_dir/outcome=record`` and ``out_dir/outcome=reject``."""
-    parsed = parsed_messages(messages)
+def ingest_records(messages: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, lateness_s: int | None = None):
+    """Parse messages into ``out_dir``, one folder for each outcome."""
     writer = (
-        parsed.writeStream.format("parquet")
+        parsed_messages(messages, lateness_s).writeStream.format("parquet")
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint)
         .partitionBy("outcome")
@@ -89,9 +103,9 @@ def ingest_records(messages: DataFrame, out_dir: str, checkpoint: str, available
     return _finish(_trigger(writer, available_now).start(), available_now)
 
 
-def read_records(spark: SparkSession, parsed_dir: str) -> DataFrame:
-    """The records table written by ``ingest_records`` (batch read)."""
-    return spark.read.parquet(parsed_dir).where(F.col("outcome") == "record").select(*RECORD_KEEP, *RECORD_COLUMNS)
+def read_records(spark: SparkSession, parsed_dir: str, outcome: str = "record") -> DataFrame:
+    """The records table written by ``ingest_records`` (batch read), or its late lines."""
+    return spark.read.parquet(parsed_dir).where(F.col("outcome") == outcome).select(*RECORD_KEEP, *RECORD_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, parsed_dir: str) -> DataFrame:
@@ -99,82 +113,65 @@ def read_quarantine(spark: SparkSession, parsed_dir: str) -> DataFrame:
     return spark.read.parquet(parsed_dir).where(F.col("outcome") == "reject").select(*RECORD_KEEP, "raw", "reject_reason")
 
 
-def create_metric_tables(spark: SparkSession, store_root: str) -> None:
-    """Create the six metric tables (write-log folders) if they are absent."""
-    for metric in METRICS:
-        ensure_dir(spark, f"{store_root}/metric={metric}")
+def _sums(batches):
+    """Counts of equal keys added up, within each task."""
+    held, rows = [], 0
 
+    def summed():
+        table = pa.Table.from_batches(held).group_by(list(CHANGE_KEY)).aggregate([("count", "sum")])
+        return table.select([*CHANGE_KEY, "count_sum"]).rename_columns([*CHANGE_KEY, "count"]).to_batches()
 
-def count_metrics(
-    records: DataFrame,
-    rules: DataFrame,
-    store_root: str,
-    checkpoint: str,
-    lateness_s: int = STREAM_LATENESS_SECONDS,
-    available_now: bool = True,
-):
-    """Stateful per-minute counts of the six metrics into the store's write log."""
-    events = metric_events(records, rules, "event_time", WINDOW_SECONDS)
-    counts = (
-        events.withWatermark("timestamp", f"{lateness_s} seconds")
-        .groupBy("metric", "series_key", "timestamp")
-        .count()
-        .select("metric", "series_key", F.unix_seconds("timestamp").alias("ts_s"), "count")
-    )
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreach(WriteLogSink(qualified(records.sparkSession, store_root)))
-        .option("checkpointLocation", checkpoint)
-    )
-    return _finish(_trigger(writer, available_now).start(), available_now)
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= SUM_ROWS:
+            yield from summed()
+            held, rows = [], 0
+    if held:
+        yield from summed()
 
 
-def read_store(spark: SparkSession, store_root: str, retention_s: int = RETENTION_SECONDS) -> DataFrame:
-    """Store content: per metric, key and window, the count of its last write.
+def count_changes(records: DataFrame, rules: DataFrame) -> DataFrame:
+    """What these records add to each count of the six metrics; works on a stream without any state.
 
-    Output: metric, series_key, timestamp, count, expires_at (window end plus
-    retention). Readers at a given time filter on ``expires_at``.
+    ``arrived_by`` is the end of the half minute in which they arrived. Records without a checkout add 0 to orders.
     """
-    log = spark.read.schema("series_key string, ts_s long, count long, batch_id long, metric string").parquet(store_root)
-    # A key is written at most once per batch, so the batch id orders its writes.
-    last = log.groupBy("metric", "series_key", "ts_s").agg(F.max_by("count", "batch_id").alias("count"))
-    ts = F.timestamp_seconds(F.col("ts_s"))
-    return last.select(
-        "metric",
-        "series_key",
-        ts.alias("timestamp"),
-        "count",
-        (ts + F.make_dt_interval(secs=F.lit(retention_s))).alias("expires_at"),
+    classified = with_families(records, rules)
+    micros = F.unix_micros("arrival_time")
+    events = classified.select(
+        window_end(F.col("event_time"), WINDOW_SECONDS).alias("timestamp"),
+        F.timestamp_micros(micros + F.pmod(-micros, F.lit(ARRIVAL_SECONDS * 1_000_000))).alias("arrived_by"),
+        F.explode(F.array(*metric_pairs(classified))).alias("e"),
     )
+    counted = F.col("e.series_key").isNotNull()
+    return events.where(counted | (F.col("e.metric") == "orders")).select(
+        "e.metric", F.coalesce("e.series_key", F.lit(ORDER_KEY)).alias("series_key"), "timestamp", "arrived_by", counted.cast("long").alias("count")
+    ).mapInArrow(_sums, CHANGE_SCHEMA)
 
 
-#: Stream batches are numbered from 0.
-ZERO_FILL_BATCH = -1
-
+def count_metrics(records: DataFrame, rules: DataFrame, store: str, checkpoint: str, available_now: bool = True, keep: str | None = None):
+    """Append the changes that a stream of records makes to the store; for ``keep`` see ``append_stream``."""
+    return append_stream(count_changes(records, rules), store, checkpoint, available_now, keep)
 
-def fill_order_zeros(spark: SparkSession, store_root: str) -> None:
-    """Write zero orders rows for closed windows the stream had no checkout in.
 
-    They carry a batch id below every stream batch's, so a count of the same
-    window, written before or after the zero, always wins.
-    """
-    rows = read_store(spark, store_root).select("metric", "series_key", "timestamp", "count")
-    zeros = order_zero_rows(rows)
-    append_rows(spark, zeros.select("metric", "series_key", F.unix_seconds("timestamp").alias("ts_s"), "count"), store_root, ZERO_FILL_BATCH)
+def read_changes(spark: SparkSession, store: str) -> DataFrame:
+    """All changes in the store, from batches that were completed."""
+    return spark.read.schema(CHANGE_SCHEMA).parquet(store)
 
 
-def compact_store(spark: SparkSession, store_root: str, out_dir: str, as_of, retention_s: int = RETENTION_SECONDS) -> DataFrame:
-    """Write the rows still alive at ``as_of`` (one per key and window) to ``out_dir``.
+def store_rows(changes: DataFrame, retention_s: int = RETENTION_SECONDS, first_order: int | None = None) -> DataFrame:
+    """The store's content: metric, series_key, timestamp, count and expires_at (window end plus retention).
 
-    Rows expire ``retention_s`` after their window end. The compacted table
-    is partitioned by metric; the write log it was read from is left as it
-    is, so a running stream can keep appending.
+    Orders start with the first checkout (see ``order_series``) and have a 0 for each minute without one.
     """
-    from logpulse.session import instant_lit
+    sums = changes.groupBy("metric", "series_key", "timestamp").agg(F.sum("count").alias("count"))
+    rows = metric_rows_with_order_zeros(sums, first_order=first_order)
+    return rows.withColumn("expires_at", F.col("timestamp") + F.make_dt_interval(secs=F.lit(retention_s)))
 
-    live = read_store(spark, store_root, retention_s).where(F.col("expires_at") > instant_lit(as_of))
-    live.write.mode("overwrite").partitionBy("metric").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+
+def read_store(spark: SparkSession, store: str, retention_s: int = RETENTION_SECONDS) -> DataFrame:
+    """Store content; readers at a given time filter on ``expires_at``."""
+    return store_rows(read_changes(spark, store), retention_s)
 
 
 def access_metrics(
@@ -183,32 +180,25 @@ def access_metrics(
     rules: DataFrame,
     root: str,
     available_now: bool = True,
-    lateness_s: int = STREAM_LATENESS_SECONDS,
+    lateness_s: int | None = None,
     record_files_per_trigger: int | None = None,
+    keep: str | None = None,
 ) -> dict:
     """Run ingest and counting under ``root``; returns the folders used.
 
-    ``root/parsed`` holds records and quarantine, ``root/store`` the metric
-    write log, ``root/checkpoints`` both queries' offsets and state.
-    ``record_files_per_trigger`` caps the record files each counting
-    micro-batch takes.
+    ``root/parsed`` holds records, rejects and late lines, ``root/store`` the
+    changes of the counts, ``root/checkpoints`` both queries' offsets. Late lines are set aside, not counted.
+    ``record_files_per_trigger`` caps the record files each counting micro-batch takes; for ``keep`` see ``count_metrics``.
     """
-    paths = {
-        "parsed": f"{root}/parsed",
-        "store": f"{root}/store",
-        "ingest_checkpoint": f"{root}/checkpoints/ingest",
-        "count_checkpoint": f"{root}/checkpoints/count",
-    }
-    create_metric_tables(spark, paths["store"])
-    ensure_dir(spark, paths["parsed"])
-    ingest = ingest_records(messages, paths["parsed"], paths["ingest_checkpoint"], available_now)
+    paths = {"parsed": f"{root}/parsed", "store": f"{root}/store"}
+    for folder in paths.values():
+        ensure_dir(spark, folder)
+    ingest = ingest_records(messages, paths["parsed"], f"{root}/checkpoints/ingest", available_now, lateness_s)
     reader = spark.readStream.schema(parsed_messages(messages).schema)
     if record_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(record_files_per_trigger))
     records = reader.parquet(paths["parsed"]).where(F.col("outcome") == "record")
-    counting = count_metrics(records, rules, paths["store"], paths["count_checkpoint"], lateness_s, available_now)
-    if available_now:
-        fill_order_zeros(spark, paths["store"])
-    else:
+    counting = count_metrics(records, rules, paths["store"], f"{root}/checkpoints/count", available_now, keep)
+    if not available_now:
         paths["queries"] = (ingest, counting)
     return paths

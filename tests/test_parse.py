@@ -108,3 +108,24 @@ def test_control_bytes_stay_in_their_field(spark, part):
     row, plain = parse_one(spark, with_part(part, odd)).asDict(), parse_one(spark, BASE).asDict()
     changed = [k for k in row if row[k] != plain[k] and k not in ("line", "raw")]
     assert changed and all(odd in str(row[k]).replace("\\x01", "\x01") for k in changed)
+
+
+def test_referer_before_the_agent(spark):
+    # Made-up endings of a log line, with the referer and agent that each stands for.
+    endings = {
+        ' "Firefox/81.0"': (None, "Firefox/81.0"),
+        ' "https://shop.example/a b" "Firefox/81.0 (X11)"': ("https://shop.example/a b", "Firefox/81.0 (X11)"),
+        ' "-" "-"': ("-", "-"),
+        ' "" "Firefox/81.0"': ("", "Firefox/81.0"),
+        ' "Firefox/81.0" " "': (None, "Firefox/81.0"),
+        " Firefox/81.0 unquoted": (None, "Firefox/81.0 unquoted"),
+        ' "first"second': ("first", "second"),
+        "": (None, ""),
+    }
+    start = BASE[: BASE.rindex(' "')]
+    lines = message_lines(messages(spark, [start + ending for ending in endings]))
+    plain = parse_lines(lines, "line", keep=("msg_offset",)).orderBy("msg_offset").collect()
+    told = parse_lines(lines, "line", keep=("msg_offset",), has_referer=True).orderBy("msg_offset").collect()
+    assert [(r.referer, r.user_agent) for r in told] == list(endings.values())
+    assert all(r.reject_reason is None for r in told)
+    assert all(p.user_agent == (r.user_agent if r.referer is None else r.referer) for p, r in zip(plain, told, strict=True))

@@ -1,13 +1,17 @@
 """Streams equal batch, across micro-batches and restarts."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from logpulse.operators.metrics import metric_rows, metric_rows_with_order_zeros
 from logpulse.operators.parse import parse_lines, split_rejects
+from logpulse.plans.live import MERGED_SCHEMA, merge_late
 from logpulse.session import run_dir
 from logpulse.sources.messages import message_lines, stream_messages
 from logpulse.streaming import jobs
-from tests.lines import BASE, messages
+from logpulse.streaming.versions import VersionedTable
+from tests.lines import BASE, T0, messages
 
 
 def land(df, folder):
@@ -38,20 +42,23 @@ def test_metric_stream_resumes_and_equals_batch(spark, sf001):
     assert quarantine + records == msgs.count()
 
 
-def test_late_line_is_dropped_by_the_stream_but_counted_by_batch(spark, sf001):
+def test_late_line_is_set_aside_and_merged(spark, sf001):
     rules = spark.read.parquet(f"{sf001}/agent_rules.parquet")
     root = run_dir(spark, "stream-late")
-    inbox = f"{root}/inbox"
-    on_time = BASE.replace("01/Jan/2024:00:00:07", "01/Jan/2024:12:00:07")
-    late = BASE  # eleven hours and fifty-nine minutes behind the first line
-    land(messages(spark, [on_time]), inbox)
-    jobs.access_metrics(spark, stream_messages(spark, inbox), rules, f"{root}/job", lateness_s=3600)
-    land(messages(spark, [late]), inbox)
-    paths = jobs.access_metrics(spark, stream_messages(spark, inbox), rules, f"{root}/job", lateness_s=3600)
-    stamps = {r.timestamp.hour for r in jobs.read_store(spark, paths["store"]).where("metric = 'requests'").collect()}
-    assert stamps == {12}
-    both = split_rejects(parse_lines(message_lines(messages(spark, [on_time, late])), "line"))
-    assert metric_rows(both, rules).where("metric = 'requests'").count() == 2
+    inbox, job = f"{root}/inbox", f"{root}/job"
+    merged = VersionedTable(spark, f"{root}/merged", MERGED_SCHEMA)
+
+    def run_and_merge():
+        paths = jobs.access_metrics(spark, stream_messages(spark, inbox), rules, job, lateness_s=3600)
+        merge_late(spark, rules, paths, merged)
+        requests = merged.read().where("metric = 'requests'")
+        return jobs.read_store(spark, paths["store"]).where("metric = 'requests'").count(), sorted((r.timestamp.hour, r["count"], r.late_count) for r in requests.collect())
+
+    # The same line in time, an hour after its minute, and long after it.
+    for hours, step in ((0, 1), (1, 53), (12, 1)):
+        land(messages(spark, [BASE], start=T0 + dt.timedelta(hours=hours, seconds=step + 7)), inbox)
+    assert run_and_merge() == (1, [(0, 3, 1)])
+    assert run_and_merge() == (1, [(0, 3, 1)])
 
 
 def test_record_stream_is_exactly_once(spark, sf001):
@@ -63,41 +70,31 @@ def test_record_stream_is_exactly_once(spark, sf001):
     assert out.exceptAll(batch).count() == 0
 
 
-def test_counting_is_one_stateful_operator(spark, sf0001):
+def test_counting_keeps_no_state(spark, sf0001):
     msgs = spark.read.parquet(f"{sf0001}/log_messages.parquet")
     rules = spark.read.parquet(f"{sf0001}/agent_rules.parquet")
-    root = run_dir(spark, "stream-one-state")
+    root = run_dir(spark, "stream-no-state")
     land(msgs, f"{root}/inbox")
-    jobs.ingest_records(stream_messages(spark, f"{root}/inbox"), f"{root}/parsed", f"{root}/ck1")
-    records = (
-        spark.readStream.schema(spark.read.parquet(f"{root}/parsed").schema)
-        .parquet(f"{root}/parsed")
-        .where(F.col("outcome") == "record")
-    )
-    query = jobs.count_metrics(records, rules, f"{root}/store", f"{root}/ck2")
+    records = jobs.parsed_messages(stream_messages(spark, f"{root}/inbox")).where("outcome = 'record'")
+    query = jobs.count_metrics(records, rules, f"{root}/store", f"{root}/checkpoint")
     progress = [p for p in query.recentProgress if p["numInputRows"] > 0][0]
-    assert len(progress["stateOperators"]) == 1
-    assert progress["stateOperators"][0]["numRowsTotal"] > 0
-
+    assert not progress["stateOperators"]
+    assert jobs.read_store(spark, f"{root}/store").count() > 0
 
-def test_compaction_keeps_only_live_rows(spark, sf0001):
-    import datetime as dt
 
-    msgs = spark.read.parquet(f"{sf0001}/log_messages.parquet")
+def test_line_dated_far_ahead_stops_nothing(spark, sf0001):
     rules = spark.read.parquet(f"{sf0001}/agent_rules.parquet")
-    root = run_dir(spark, "stream-compact")
-    land(msgs, f"{root}/inbox")
+    root = run_dir(spark, "stream-ahead")
+    order = BASE.replace("/store/search?name=boots", "/store/checkout")
+    land(messages(spark, [order, BASE.replace("2024", "9999")]), f"{root}/inbox")
+    jobs.access_metrics(spark, stream_messages(spark, f"{root}/inbox"), rules, f"{root}/job")
+    land(messages(spark, [order.replace("00:00:07", "00:03:07")]), f"{root}/inbox")
     paths = jobs.access_metrics(spark, stream_messages(spark, f"{root}/inbox"), rules, f"{root}/job")
-    store = jobs.read_store(spark, paths["store"])
-    newest = store.agg(F.max("timestamp")).first()[0].replace(tzinfo=dt.timezone.utc)
-    as_of = newest + dt.timedelta(minutes=30)
-    compacted = jobs.compact_store(spark, paths["store"], f"{root}/compacted", as_of)
-    expected = store.where(F.col("expires_at") > F.lit(as_of))
-    assert compacted.count() == expected.count() > 0
-    assert compacted.count() < store.count()
+    orders = jobs.read_store(spark, paths["store"]).where("metric = 'orders' and timestamp < '2024-01-01 00:06:00'")
+    assert [r["count"] for r in orders.orderBy("timestamp").collect()] == [1, 0, 0, 1, 0]
 
 
-def test_windows_rewritten_across_micro_batches_keep_their_last_count(spark, sf001):
+def test_windows_counted_across_micro_batches_add_up(spark, sf001):
     msgs = spark.read.parquet(f"{sf001}/log_messages.parquet")
     rules = spark.read.parquet(f"{sf001}/agent_rules.parquet")
     root = run_dir(spark, "stream-batches")
@@ -110,10 +107,8 @@ def test_windows_rewritten_across_micro_batches_keep_their_last_count(spark, sf0
     paths = jobs.access_metrics(
         spark, stream_messages(spark, inbox, max_files_per_trigger=1), rules, f"{root}/job", record_files_per_trigger=1
     )
-    log = spark.read.parquet(paths["store"])
-    assert log.select("batch_id").distinct().count() >= 3
-    writes = log.groupBy("metric", "series_key", "ts_s").agg(F.count(F.lit(1)).alias("writes"))
-    assert writes.where("writes > 1").count() > 0
+    changes = jobs.read_changes(spark, paths["store"])
+    assert changes.groupBy("metric", "series_key", "timestamp").count().where("count > 1").count() > 0
     recs = split_rejects(parse_lines(message_lines(msgs), "line"))
     batch = metric_rows_with_order_zeros(metric_rows(recs, rules))
     stream = jobs.read_store(spark, paths["store"]).drop("expires_at")
@@ -126,7 +121,7 @@ def test_continuous_mode_counts_while_running(spark, sf0001):
     msgs = spark.read.parquet(f"{sf0001}/log_messages.parquet")
     rules = spark.read.parquet(f"{sf0001}/agent_rules.parquet")
     recs = split_rejects(parse_lines(message_lines(msgs), "line"))
-    expected = metric_rows(recs, rules).count()
+    expected = metric_rows_with_order_zeros(metric_rows(recs, rules)).count()
     root = run_dir(spark, "stream-continuous")
     land(msgs, f"{root}/inbox")
     paths = jobs.access_metrics(spark, stream_messages(spark, f"{root}/inbox"), rules, f"{root}/job", available_now=False)
