@@ -11,32 +11,20 @@ A NULL-hits write has no interval (it deletes the row). A poll at instant
 ``t`` sees exactly the intervals with ``live_from <= t < live_until``, and
 its latest row per key is the one with the greatest stamp among them.
 
-Many rows of a key are live at once (an hour of minutes), but only the one
-with the greatest stamp is shown. So each key's intervals are first reduced
-to *visible segments* -- the spans in which one row is the newest live row --
-by a sweep over start and end events per (metric, key, day). The segments of
-a key do not overlap, and most last about a minute. A poll then needs only
-an equi-join on (metric, minute) with the segments of that minute, and keeps
-the one segment per key that contains it: about one candidate per shown key,
-never all live rows.
+Many rows of a key are live at once (an hour of minutes, and all that never expire), but only the one with
+the greatest stamp is shown. So the minutes that an interval covers whole are cut into blocks of 1, 2, 4, 8 ...
+minutes, each starting at a multiple of its length: a few blocks even for a row that lives for years. Of
+each block only the newest row is kept. A minute lies in one block of each length, hence the
+newest row of a few blocks is the newest one that covers the minute. A probe compares them and the
+intervals that begin or end within its minute, about two for each key.
 """
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The sweep runs in executor Python workers; shipping this module by value
-# spares every executor from having the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-BUCKET_SECONDS = 60
-CHUNK_SECONDS = 86400
-
-SEGMENT_SCHEMA = "metric string, series_key string, stamp_us long, count long, seg_from long, seg_until long"
+MINUTE = 60_000_000
 
 
 def live_intervals(writes: DataFrame) -> DataFrame:
@@ -63,82 +51,24 @@ def live_intervals(writes: DataFrame) -> DataFrame:
     )
 
 
-def _sweep(pdf):
-    """Visible segments of one (metric, key, chunk): where each row is the newest live one.
-
-    Runs in Arrow batches per group; a group is one key's intervals clipped to
-    one day, so its size is bounded by the writer's cadence, not by traffic.
-    """
-    import heapq
-
-    import pandas as pd
-
-    if pdf.empty:
-        return pdf.iloc[0:0][["metric", "series_key", "stamp_us", "count", "seg_from", "seg_until"]]
-    stamps = pdf["stamp_us"].to_numpy()
-    counts = pdf["count"].to_numpy()
-    froms = pdf["seg_from"].to_numpy()
-    untils = pdf["seg_until"].to_numpy()
-    order_from = sorted(range(len(pdf)), key=lambda i: froms[i])
-    points = sorted(set(froms.tolist()) | set(untils.tolist()))
-    heap, nxt, out = [], 0, []
-    current, cur_from = None, None
-    for k, p in enumerate(points):
-        while nxt < len(order_from) and froms[order_from[nxt]] <= p:
-            i = order_from[nxt]
-            heapq.heappush(heap, (-stamps[i], i))
-            nxt += 1
-        while heap and untils[heap[0][1]] <= p:
-            heapq.heappop(heap)
-        top = heap[0][1] if heap else None
-        if top != current:
-            if current is not None:
-                out.append((stamps[current], counts[current], cur_from, p))
-            current, cur_from = top, p
-    if current is not None:
-        out.append((stamps[current], counts[current], cur_from, points[-1]))
-    metric, key = pdf["metric"].iloc[0], pdf["series_key"].iloc[0]
-    return pd.DataFrame(
-        {
-            "metric": [metric] * len(out),
-            "series_key": [key] * len(out),
-            "stamp_us": [int(o[0]) for o in out],
-            "count": [int(o[1]) for o in out],
-            "seg_from": [int(o[2]) for o in out],
-            "seg_until": [int(o[3]) for o in out],
-        }
-    )
+#: Stands for the length of a block that is a minute covered in part.
+PART = -1
 
 
-def visible_segments(intervals: DataFrame, lo, hi) -> DataFrame:
-    """Per key, the spans in which one row is the newest live row, for instants in [lo, hi].
+def _entries(rows: DataFrame, levels: int, end: int) -> DataFrame:
+    """The blocks that each row covers: metric, series_key, level, block, starts, ends, stamp, count, with the newest row of each block.
 
-    Output: metric, series_key, stamp_us, count, seg_from, seg_until (epoch
-    microseconds, half-open). A key's segments never overlap, so an instant
-    falls in at most one segment per key. Open intervals end just after
-    ``hi``; intervals are cut into day chunks so that no group grows with the
-    length of the history.
+    ``rows`` are live from ``starts`` to before ``ends``. Of minutes covered in part every row is kept, with these times.
     """
-    lo_us = F.unix_micros(F.lit(lo))
-    hi_us = F.unix_micros(F.lit(hi)) + 1
-    f = F.unix_micros("live_from")
-    u = F.least(F.coalesce(F.unix_micros("live_until"), hi_us), hi_us)
-    chunk = F.lit(CHUNK_SECONDS * 1_000_000)
-    rows = intervals.select(
-        "metric", "series_key", F.unix_micros("stamp").alias("stamp_us"), "count", f.alias("_f"), u.alias("_u")
-    ).where((F.col("_u") > lo_us) & (F.col("_f") <= hi_us) & (F.col("_u") > F.col("_f")))
-    chunked = rows.withColumn(
-        "_c", F.explode(F.sequence(F.floor(F.col("_f") / chunk), F.floor((F.col("_u") - 1) / chunk)))
-    ).select(
-        "metric",
-        "series_key",
-        "_c",
-        "stamp_us",
-        "count",
-        F.greatest(F.col("_f"), F.col("_c") * chunk).alias("seg_from"),
-        F.least(F.col("_u"), (F.col("_c") + 1) * chunk).alias("seg_until"),
-    )
-    return chunked.groupBy("metric", "series_key", "_c").applyInPandas(_sweep, SEGMENT_SCHEMA)
+    level = F.col("level")
+    part = F.array_distinct(F.array(*[F.when(F.col(c) % MINUTE != 0, F.floor(F.col(c) / MINUTE)) for c in ("starts", "ends")]))
+    # The first block of a length that lies inside and the one after the last; a block of an odd number is no half of a larger one inside.
+    low, high = F.expr("-shiftright(-ceil(starts / 60000000), greatest(level, 0))"), F.expr("shiftright(floor(ends / 60000000), greatest(level, 0))")
+    halves = F.array(F.when(F.col("low") % 2 == 1, F.col("low")), F.when(F.col("high") % 2 == 1, F.col("high") - 1))
+    cut = rows.withColumn("level", F.explode(F.sequence(F.lit(PART), F.lit(levels)))).withColumns({"low": low, "high": high})
+    blocks = cut.withColumn("block", F.explode(F.when(level == PART, part).when(F.col("low") < F.col("high"), halves))).where("block IS NOT NULL")
+    times = [F.when(level == PART, F.col("starts")).otherwise(0).alias("starts"), F.when(level == PART, F.col("ends")).otherwise(end).alias("ends")]
+    return blocks.groupBy("metric", "series_key", "level", "block", *times).agg(F.max("stamp").alias("stamp"), F.max_by("count", "stamp").alias("count"))
 
 
 def latest_at_probes(
@@ -151,52 +81,23 @@ def latest_at_probes(
     """Latest rows per probe and key.
 
     ``probes`` has one row per instant to evaluate, with its metric. Output:
-    ``probe_cols``, ``as_of``, metric, series_key, stamp, count. Each probe
-    meets, per key, only the segments of its own minute, and keeps the one
-    that contains it.
+    ``probe_cols``, ``as_of``, metric, series_key, stamp, count.
     """
-    probe_cols = list(probe_cols)
-    bounds = probes.agg(F.min(probe_time).alias("lo"), F.max(probe_time).alias("hi")).first()
-    spark = probes.sparkSession
-    out_schema = (
-        probes.select(*probe_cols, F.col(probe_time).alias("as_of"))
-        .withColumns(
-            {
-                "metric": F.lit(None).cast("string"),
-                "series_key": F.lit(None).cast("string"),
-                "stamp": F.lit(None).cast("timestamp"),
-                "count": F.lit(None).cast("long"),
-            }
-        )
-        .schema
-    )
-    if bounds is None or bounds["lo"] is None:
-        return spark.createDataFrame([], out_schema)
-    segments = visible_segments(intervals, bounds["lo"], bounds["hi"])
-    bucket = F.lit(BUCKET_SECONDS * 1_000_000)
-    lo_b = F.floor(F.unix_micros(F.lit(bounds["lo"])) / bucket)
-    expanded = segments.withColumn(
-        "_b",
-        F.explode(
-            F.sequence(
-                F.greatest(F.floor(F.col("seg_from") / bucket), lo_b), F.floor((F.col("seg_until") - 1) / bucket)
-            )
-        ),
-    )
-    p = probes.select(*probe_cols, F.col(probe_time).alias("as_of"), F.col(probe_metric).alias("_m")).withColumn(
-        "_t", F.unix_micros("as_of")
-    ).withColumn("_b", F.floor(F.col("_t") / bucket))
-    cond = (
-        (expanded["metric"] == p["_m"])
-        & (expanded["_b"] == p["_b"])
-        & (expanded["seg_from"] <= p["_t"])
-        & (p["_t"] < expanded["seg_until"])
-    )
-    return p.join(expanded, cond, "inner").select(
-        *probe_cols,
-        "as_of",
-        "metric",
-        "series_key",
-        F.timestamp_micros("stamp_us").alias("stamp"),
-        "count",
-    )
+    cols = [F.col(c).alias(f"p{i}") for i, c in enumerate(probe_cols)]
+    asked = probes.select(*cols, F.col(probe_time).alias("as_of"), F.col(probe_metric).alias("metric"))
+    lo, hi = asked.agg(F.min(F.unix_micros("as_of")), F.max(F.unix_micros("as_of"))).first()
+    lo = (lo or 0) // MINUTE * MINUTE
+    minutes = ((hi or lo) - lo) // MINUTE + 1
+    end, levels = minutes * MINUTE, int(minutes).bit_length()
+    asked = asked.withColumn("at", F.unix_micros("as_of") - lo).withColumn("minute", F.floor(F.col("at") / MINUTE))
+
+    starts, ends = F.greatest(F.unix_micros("live_from") - lo, F.lit(0)), F.least(F.coalesce(F.unix_micros("live_until") - lo, F.lit(end)), F.lit(end))
+    entries = _entries(intervals.select("metric", "series_key", "stamp", "count", starts.alias("starts"), ends.alias("ends")).where("starts < ends"), levels, end)
+    blocks = asked.select("metric", "minute").distinct().withColumn("level", F.explode(F.sequence(F.lit(PART), F.lit(levels))))
+    blocks = blocks.withColumn("block", F.expr("shiftright(minute, greatest(level, 0))"))
+    row = F.struct("stamp", "count", "starts", "ends")
+    live = blocks.join(entries, ["metric", "level", "block"]).groupBy("metric", "series_key", "minute").agg(F.collect_list(row).alias("rows"))
+    shown = F.filter("rows", lambda r: (r["starts"] <= F.col("at")) & (F.col("at") < r["ends"]))
+    newest = F.inline(F.slice(F.sort_array(shown, asc=False), 1, 1))
+    seen = asked.join(live, ["metric", "minute"])
+    return seen.select(*[F.col(f"p{i}").alias(c) for i, c in enumerate(probe_cols)], "as_of", "metric", "series_key", newest).drop("starts", "ends")

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import numpy as np
+
 from logpulse.operators import store as st
 from logpulse.operators.replay import latest_at_probes, live_intervals
 from logpulse.plans.store_jobs import store_view, upsert_writes, zero_fill_orders
@@ -148,3 +150,23 @@ def test_write_order_round_trips_and_orders(spark):
     assert all((r.w, r.h, r.t) == (r.w2, r.h2, r.t2) for r in out)
     by_key = [(r.w, r.h is None, r.h, r.t is None, r.t) for r in sorted(out, key=lambda r: r.k)]
     assert by_key == sorted(by_key, key=lambda x: (x[0], not x[1], x[2] or 0, not x[3], x[4] or 0))
+
+
+def test_rows_that_never_expire_are_replayed_like_others(spark):
+    # Made-up writes over two years: most never expire, some last an hour, some are replaced or deleted.
+    rng = np.random.default_rng(4)
+    begin = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
+    rows, instants = [], []
+    for stamp, late, ttl, hits in zip(rng.integers(0, 2 * 365 * 1440, 400), rng.integers(0, 4000, 400), rng.random(400), rng.integers(0, 9, 400), strict=True):
+        at = begin + dt.timedelta(minutes=int(stamp))
+        for again in range(1 + int(late % 3 == 0)):
+            rows.append(("os", f"k{late % 3}", at, int(hits) + again if hits else None, at + dt.timedelta(seconds=int(late) + 90 * again), None if ttl < 0.7 else 3600))
+        instants.append(rows[-1][4] + dt.timedelta(seconds=int(stamp % 5) * 900))
+    writes = spark.createDataFrame(rows, METRIC_WRITE_SCHEMA)
+    probes = spark.createDataFrame([("os", t) for t in instants[:25] + instants[:1]], "metric string, t timestamp")
+    got = [(r.as_of, r.series_key, r.stamp, r["count"]) for r in latest_at_probes(live_intervals(writes), probes, probe_time="t").collect()]
+    want = []
+    for probe in probes.collect():
+        latest = st.latest_rows(st.live_rows(writes, probe.t.replace(tzinfo=dt.timezone.utc)))
+        want += [(probe.t, r.series_key, r.stamp, r["count"]) for r in latest.collect()]
+    assert sorted(got) == sorted(want) and len(want) > 50
