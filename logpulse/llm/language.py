@@ -28,6 +28,14 @@ UNKNOWN = "und"
 LETTERS = re.compile(rf"[^\W\d_]{{1,{RUN_LETTERS}}}")
 
 
+def letter_runs(text: str) -> list[str]:
+    """Lower-case runs of letters. The pattern also takes fractions and raised digits for letters; runs with any are cut there."""
+    runs = []
+    for run in LETTERS.findall(text.lower()):
+        runs += [run] if run.isalpha() else "".join(c if c.isalpha() else " " for c in run).split()
+    return runs
+
+
 def short_pieces(model_file: str) -> np.ndarray:
     """Sorted keys of the vocabulary's pieces of letters, space marks removed."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
@@ -121,7 +129,7 @@ class LanguageModel:
         self.memo = self.memo or WordMemo(self._word_scores)
         labels, scores = [], []
         for part in chunks(texts):
-            runs = [LETTERS.findall(t.lower()) for t in part]
+            runs = [letter_runs(t) for t in part]
             words = np.array([len(r) for r in runs])
             flat, _ = self.memo.runs([w for r in runs for w in r])
             total = np.zeros((len(part), len(self.languages)))

@@ -29,26 +29,37 @@ TOKEN = re.compile(
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 CONTAINERS = frozenset("html body main article section div nav header footer aside form ul ol dl table dialog fieldset figure details".split())
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th blockquote pre figcaption hr address caption legend summary".split())
-#: Elements, and words of class, id or role names, that mark what is not the article.
+#: Elements that hold the article, whatever they are called.
+WHOLES = frozenset("html body main article".split())
+#: Elements, and class, id or role names made of these words alone, that mark what is not the article.
 ASIDES = frozenset(
     "nav navigation menu header footer aside sidebar form ad ads advert advertisement banner sponsored promo cookie cookies notice consent "
     "comment comments disqus share social related newsletter subscribe breadcrumb breadcrumbs complementary contentinfo dialog popup modal".split()
 )
+#: Words that only say where such an element stands, as in top-menu.
+PLACES = frozenset("top bottom left right site global".split())
 #: Share of a host's pages, and number of them, that a text of the template occurs on at least; fewer pages don't tell it from quotations.
 SUPPORT = 0.5
 LEAST_PAGES = 4
 
 
-def _label(tag: str, attributes: str) -> tuple[str, bool]:
+def _label(tag: str, attributes: str, inside: set[str]) -> tuple[str, bool]:
+    """An element's name for its path, and whether it is an aside, given the elements that it is inside of."""
     names = " ".join(v.strip("\"'") for v in NAMES.findall(attributes)).lower() if attributes else ""
-    words = re.split(r"[^a-z]+", names) if names else []
-    return (f"{tag}.{'.'.join(w for w in words if w)}" if names else tag), tag in ASIDES or not ASIDES.isdisjoint(words)
+    label = ".".join([tag, *(w for w in re.split(r"[^a-z]+", names) if w)]) if names else tag
+    if tag in WHOLES:
+        return label, False
+    # The header of an article has its headline.
+    own = tag in ASIDES and not (tag == "header" and "article" in inside)
+    named = (set(re.split(r"[^a-z]+", name)) - {""} - PLACES for name in names.split())
+    return label, own or any(words and words <= ASIDES for words in named)
 
 
 def blocks(html: str) -> tuple[list[tuple[str, str]], list[str]]:
     """Text blocks outside of asides, each with the path of its container, and all containers' paths."""
     found, containers, text = [], [], []
     stack = [("", "", False)]  # tag, path, whether inside an aside
+    muted = False  # inside a paragraph or the like that is an aside itself
 
     def close():
         joined = " ".join(unescape("".join(text)).split())
@@ -58,17 +69,18 @@ def blocks(html: str) -> tuple[list[tuple[str, str]], list[str]]:
 
     for raw, end, tag, attributes, words in TOKEN.findall(html):
         if words:
-            if not stack[-1][2]:
+            if not stack[-1][2] and not muted:
                 text.append(words)
         elif tag and not raw:
             tag = tag.lower()
             if tag in BLOCKS:
                 close()
+                label, aside = _label(tag, attributes, {t for t, _, _ in stack}) if not end else (tag, False)
+                muted = aside and tag not in CONTAINERS
             elif tag == "br":
                 text.append(" ")
             if tag in CONTAINERS:
                 if not end:
-                    label, aside = _label(tag, attributes)
                     stack.append((tag, f"{stack[-1][1]}/{label}", aside or stack[-1][2]))
                     containers.append(stack[-1][1])
                 elif any(tag == t for t, _, _ in stack):

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from logpulse.llm.common import table, tokenizer_file
-from logpulse.llm.language import Lattice, document_languages, fit_languages, identify_languages, short_pieces
+from logpulse.llm.language import Lattice, document_languages, fit_languages, identify_languages, letter_runs, short_pieces
 from logpulse.llm.ranking import document_quality, features, fit_preferences
 from tests.conftest import data_dir
 
@@ -60,3 +60,7 @@ def test_quality_without_both_labels():
     x = np.array([features(""), features("a b c"), features("é" * 9000)])
     assert np.isfinite(x).all()
     assert fit_preferences(x, np.array([True] * 3)).score(x).tolist() == [0.5] * 3
+
+
+def test_fractions_and_raised_digits_are_no_letters():
+    assert letter_runs("½ ² ① 3") == [] and letter_runs("Ab½cd x²") == ["ab", "cd", "x"]

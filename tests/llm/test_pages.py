@@ -34,6 +34,16 @@ def test_article_spread_over_containers(spark):
     assert found["http://b.example/"] == f"Before\n\n{('cell ' * 90).strip()}\n\nAfter"
 
 
+def test_names_of_elements(spark):
+    # Made-up pages: names that only mention an aside, and names that are one.
+    article = "<article><header><h1>Head</h1></header><p>Text</p><p class='advert'>Buy</p><p>More</p></article>"
+    pages = [f'<body class="{name}">{article}</body>' for name in ("home right-sidebar", "cookie-banner-open", "sidebar")]
+    pages += [f'<body><div class="main no-sidebar">{article}</div><div class="left sidebar">Links</div><div id=site-footer>Us</div></body>', f"<main class=share>{article}</main>"]
+    rows = [(f"http://{i}.example/", page) for i, page in enumerate(pages)]
+    found = extract_articles(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert [r.article for r in found] == ["Head\n\nText\n\nMore"] * len(pages)
+
+
 def test_page_table(spark):
     folder = data_dir("sf0.01")
     pages = {r.page_id: r.html for r in table(spark, folder, "pages").collect()}
