@@ -16,15 +16,16 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from logpulse.plans import counts, dashboard, export, live, quality, records, replay, store_jobs, streams, synth, traffic, visitors, visits
+from logpulse.plans import counts, dashboard, export, journeys, live, quality, records, replay, store_jobs, streams, synth, traffic, visitors, visits
 from logpulse.sources.messages import stream_kafka, stream_messages
 from logpulse.sources.tables import read_table
 from logpulse.streaming.service import keep_running
 
-MODULES = (records, counts, quality, dashboard, store_jobs, replay, streams, export, synth, traffic, visits, visitors, live)
+MODULES = (records, counts, quality, dashboard, store_jobs, replay, streams, export, synth, traffic, visits, visitors, live, journeys)
 
 
 def start(args, parser) -> None:
@@ -56,6 +57,7 @@ def main(argv=None) -> int:
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--as-of", help="snapshot time for store and panel jobs (ISO 8601, UTC)")
+    parser.add_argument("--secret-file", help="file holding the secret behind the pseudonyms of an anonymous export")
     parser.add_argument("--root", help="start: where its tables and checkpoints are")
     parser.add_argument("--landing", help="start: folder in which message files land")
     parser.add_argument("--kafka", help="start: bootstrap servers of the topic")
@@ -75,6 +77,10 @@ def main(argv=None) -> int:
     kwargs = {}
     if args.as_of and "as_of" in inspect.signature(fn).parameters:
         kwargs["as_of"] = args.as_of
+    if "secret" in inspect.signature(fn).parameters:
+        if not args.secret_file:
+            parser.error(f"{args.job} needs --secret-file")
+        kwargs["secret"] = Path(args.secret_file).read_text().strip()
     spark = SparkSession.builder.appName(f"logpulse-{args.job}").getOrCreate()
     result = fn(spark, args.folder, **kwargs)
     if args.out:

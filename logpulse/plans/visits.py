@@ -55,6 +55,18 @@ def joined_visits(pieces: DataFrame, pause_s: int = PAUSE_SECONDS) -> DataFrame:
     return starts.withColumn("started_at", F.max("start").over(order)).drop("start")
 
 
+def in_visits(records: DataFrame, pause_s: int = PAUSE_SECONDS) -> DataFrame:
+    """Every record with ``piece``, the start of its run within the hour, and ``started_at``, the start of its visit."""
+    hourly = records.withColumn("hour", F.date_trunc("hour", "event_time"))
+    starts = hourly.withColumn("start", _run_start("event_time", "event_time", ["host", "hour"], pause_s))
+    order = Window.partitionBy("host", "hour").orderBy("event_time")
+    placed = stage_table(starts.withColumn("piece", F.max("start").over(order)).drop("start", "hour"), "visit-records")
+    pieces = placed.groupBy("host", "piece").agg(F.max("event_time").alias("piece_end"))
+    pieces = pieces.withColumn("start", _run_start("piece", "piece_end", ["host"], pause_s))
+    started = F.max("start").over(Window.partitionBy("host").orderBy("piece"))
+    return placed.join(pieces.select("host", "piece", started.alias("started_at")), ["host", "piece"])
+
+
 def visit_sessions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """One row per visit: length, entry page, requests, searches and checkouts.
 

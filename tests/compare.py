@@ -9,9 +9,9 @@ from collections import Counter
 
 import duckdb
 
-from logpulse.plans import counts, dashboard, export, live, quality, records, replay, store_jobs, streams, synth, traffic, visitors, visits
+from logpulse.plans import counts, dashboard, export, journeys, live, quality, records, replay, store_jobs, streams, synth, traffic, visitors, visits
 
-JOB_MODULES = (counts, dashboard, export, quality, records, replay, store_jobs, streams, synth, traffic, visitors, visits, live)
+JOB_MODULES = (counts, dashboard, export, quality, records, replay, store_jobs, streams, synth, traffic, visitors, visits, live, journeys)
 
 
 def job(name: str):
