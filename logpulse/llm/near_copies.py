@@ -13,12 +13,12 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logpulse.llm.common import WordMemo, chunks, table
 from logpulse.llm.components import components
-from logpulse.session import stage_table
+from logpulse.session import release, stage_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -154,15 +154,88 @@ def _verified(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
     return both.where(similar("bag_a", "weights_a", "bag_b", "weights_b") >= least).select("a", "b")
 
 
+def _shingle_rows(batches):
+    """One row per distinct shingle of each text, with the weight of all its shingles."""
+    for batch in batches:
+        bags = [np.frombuffer(b, np.int64) for b in batch.column("bag").to_pylist()]
+        weights = [np.frombuffer(w, np.int32) for w in batch.column("weights").to_pylist()]
+        for start in range(0, len(bags), 100):
+            part, own = bags[start : start + 100], weights[start : start + 100]
+            lengths = [len(b) for b in part]
+            node, root = (np.repeat(batch.column(c).to_numpy(zero_copy_only=False)[start : start + 100], lengths) for c in ("node", "root"))
+            total = np.repeat([int(w.sum()) for w in own], lengths)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (node, root, total, np.concatenate(part), np.concatenate(own))], ["node", "root", "total", "shingle", "weight"])
+
+
+def rare_shingle_pairs(bags: DataFrame, least: float) -> DataFrame:
+    """All pairs of texts with different ``root`` that can reach the similarity ``least``: an exact filter.
+
+    Take each text's shingles from the rarest to the most common. The first one that two similar texts share has little weight
+    before it in either, or the rest could not make them similar. So only texts that share such an early shingle are paired,
+    and only if what follows it is enough.
+    """
+    rows = stage_table(bags.mapInArrow(_shingle_rows, "node long, root long, total long, shingle long, weight int"), "shingles")
+    common = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("n > 1")
+    text = Window.partitionBy("node")
+    earlier = F.sum("weight").over(text.orderBy("n", "shingle").rowsBetween(Window.unboundedPreceding, -1))
+    # Shingles of one text only come first, and none of them is in ``common``.
+    before = F.col("total") - F.sum("weight").over(text) + F.coalesce(earlier, F.lit(0))
+    early = rows.join(common, "shingle").withColumn("left", F.col("total") - before)
+    early = stage_table(early.where((F.col("left") >= least * F.col("total") - 1e-6) & (F.col("low") != F.col("high"))).select("shingle", "node", "root", "total", "left"), "early-shingles")
+    # Members of the largest group meet the others only, never each other.
+    groups = early.groupBy("shingle", "root").agg(F.count("*").alias("n"))
+    largest = groups.groupBy("shingle").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    a = early.join(largest.select("shingle", "largest"), "shingle").where("root <> largest").alias("a")
+    enough = "least(a.left, b.left) >= (a.total + b.total) * {} - 1e-6".format(least / (1 + least))
+    pairs = a.join(early.alias("b"), F.expr(f"a.shingle = b.shingle AND a.root <> b.root AND {enough}"))
+    pairs = stage_table(pairs.select(F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b")).distinct(), "pairs")
+    release(rows, early)
+    return pairs
+
+
+def _still_open(places: DataFrame, roots: DataFrame) -> DataFrame:
+    """Places in buckets that hold several groups and may have pairs not compared yet, with each node's group."""
+    named = places.join(roots, "node", "left").select("bucket", "node", "n", F.coalesce("root", "node").alias("root"))
+    # A bucket of two has no pair left to compare, and one of a single group nothing to join.
+    several = named.where("n > 2").groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    return stage_table(named.join(several.select("bucket"), "bucket"), "open-buckets")
+
+
+def _linked(places: DataFrame, bags: DataFrame, least: float) -> DataFrame:
+    """Groups of nodes that share buckets and are similar: columns node, root."""
+
+    def join(pairs, roots=None):
+        found = _verified(pairs, bags, least)
+        return components(found if roots is None else found.union(roots))
+
+    # The text that shares most buckets with others is the likely original of its copies: all are compared with it first.
+    reach = places.groupBy("node").agg(F.sum("n").alias("reach"))
+    hubs = places.join(reach, "node").groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("hub"))
+    pairs = places.join(hubs, "bucket").where("node <> hub.node")
+    roots = join(pairs.select(F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b")).distinct())
+    # Buckets left open get several hubs.
+    places = _still_open(places, roots)
+    orders = [F.min(F.struct(F.xxhash64("node", F.lit(i)), "node", "root")) for i in range(MORE_HUBS)]
+    hubs = places.groupBy("bucket").agg(F.array(*orders).alias("hubs")).select("bucket", F.explode("hubs").alias("hub"))
+    pairs = places.join(hubs, "bucket").where("root <> hub.root")
+    roots = join(pairs.select(F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b")).distinct(), roots)
+    # What is open even now is searched by an exact filter.
+    rest = _still_open(places.drop("root"), roots)
+    candidates = rare_shingle_pairs(bags.join(rest.select("node", "root").distinct(), "node"), least)
+    roots = join(candidates, roots)
+    release(places, rest, candidates)
+    return roots
+
+
 def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", least: float = SIMILARITY) -> DataFrame:
     """Groups of texts linked by a similarity of ``least`` or more.
 
     Output per row of ``docs``: row (a hash of key and text), the key, group_id
     (the smallest key in its group), and kept, true for one row of each group and
     its exact repetitions. Texts with equal bags of shingles
-    are one node. Within a bucket of equal bands every node is compared with one
-    of them, the hub. Buckets that still hold several groups then get other hubs,
-    until new hubs join nothing. A text without words is alone.
+    are one node. Within a bucket of equal bands every node is compared with
+    a few of them, the hubs; buckets that still hold several groups then go through an
+    exact filter, so that no link within a bucket is lost. A text without words is alone.
     """
     row = F.xxhash64(key, text)
     kind = docs.schema[key].dataType.simpleString()
@@ -170,31 +243,13 @@ def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", least:
     signed = stage_table(source.mapInArrow(_signed, f"row long, id {kind}, content long, bands array<long>"), "signatures")
     nodes = signed.where("content <> 0").groupBy(F.col("content").alias("node")).agg(F.min_by("bands", "row").alias("bands"), F.min("row").alias("row"))
     places = nodes.select("node", "row", F.explode("bands").alias("bucket"))
-    shared = places.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    shared = places.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     places = stage_table(places.join(shared, "bucket"), "buckets")
     wanted = places.select("node", "row").distinct()
     bags = source.join(wanted, "row").select("node", "text").mapInArrow(_bags, "node long, bag binary, weights binary")
     bags = stage_table(bags.dropDuplicates(["node"]), "shingle-bags")
-    open_places = places.select("bucket", "node", F.col("node").alias("root"))
-    tried = roots = None
-    attempt = 0
-    while True:
-        # One hub per bucket joins most groups; what is left open gets several, others in each attempt.
-        orders = [F.min(F.struct(F.xxhash64("node", F.lit(attempt * MORE_HUBS + i)), "node", "root")) for i in range(MORE_HUBS if attempt else 1)]
-        hubs = open_places.groupBy("bucket").agg(F.array(*orders).alias("hubs")).select("bucket", F.explode("hubs").alias("hub"))
-        pairs = open_places.join(hubs, "bucket").where("root <> hub.root")
-        pairs = pairs.select(F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b")).distinct()
-        pairs = stage_table(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        found = stage_table(_verified(pairs, bags, least), "similar")
-        if attempt and not found.count():
-            break
-        tried = pairs if tried is None else tried.union(pairs)
-        roots = components(found if roots is None else found.union(roots))
-        named = places.select("bucket", "node").join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
-        # A bucket of two has no pair left to compare, and one of a single group nothing to join.
-        several = named.groupBy("bucket").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("n > 2 AND low <> high")
-        open_places = stage_table(named.join(several.select("bucket"), "bucket"), "open-buckets")
-        attempt += 1
+    roots = _linked(places, bags, least)
+    release(places, bags)
     members = signed.join(roots, signed["content"] == roots["node"], "left")
     members = members.select("row", "id", F.when(F.col("content") == 0, F.col("row")).otherwise(F.coalesce("root", "content")).alias("root"))
     first = members.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"))
@@ -202,9 +257,12 @@ def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", least:
 
 
 def drop_near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", least: float = SIMILARITY) -> DataFrame:
-    """One row of each group of near-duplicate texts, with all its columns."""
-    kept = near_copies(docs, text, key, least).where("kept").select(F.col("row").alias("_row")).distinct()
-    return docs.withColumn("_row", F.xxhash64(key, text)).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    """One row of each group of near-duplicate texts, with all its columns, whatever their names."""
+    row = "_row"
+    while row.lower() in map(str.lower, docs.columns):
+        row = f"_{row}"
+    kept = near_copies(docs, text, key, least).where("kept").select(F.col("row").alias(row)).distinct()
+    return docs.withColumn(row, F.xxhash64(key, text)).join(kept, row, "left_semi").dropDuplicates([row]).drop(row)
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 
 from logpulse.llm.common import WordMemo, table
 from logpulse.llm.components import components
-from logpulse.llm.near_copies import _hashes, document_copies, drop_near_copies, near_copies, shingles, signatures
+from logpulse.llm.near_copies import _hashes, document_copies, drop_near_copies, near_copies, rare_shingle_pairs, shingles, signatures
 from tests.conftest import data_dir
 
 
@@ -73,3 +73,40 @@ def test_odd_texts(spark):
     assert got == Counter([(3, 2), (2, 2), (2, 2), (4, 4), (5, 5), (6, 6), (7, 7), (8, 7), (None, None), (9, 9)])
     assert drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).count() == 7
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_of_one_template_lose_no_link(spark):
+    """Most of these made-up texts are a little too different, so that hubs find few of the links."""
+    rng = np.random.default_rng(11)
+    template, texts = [f"t{i}" for i in range(150)], []
+    for _ in range(500):
+        words = list(template)
+        for at in rng.integers(0, 150, int(rng.integers(2, 8))):
+            words[at] = f"w{rng.integers(10**9)}"
+        texts.append(" ".join(words))
+    groups = brute_groups(texts)
+    assert 20 < len(set(groups)) < 480
+    got = near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.group_id for r in got.collect()} == dict(enumerate(groups))
+
+
+def test_exact_filter_finds_all_similar_pairs(spark):
+    rng = np.random.default_rng(3)
+    texts = []
+    for _ in range(40):
+        words = [f"v{i}" for i in rng.integers(0, 30, int(rng.integers(20, 60)))]
+        for _ in range(4):
+            texts.append(" ".join(words * int(rng.integers(1, 3))))
+            words[int(rng.integers(len(words)))] = "x"
+    bags = [bag(t) for t in texts]
+    number, shingle, weight = shingles(texts, WordMemo(_hashes))
+    rows = [(i, i, shingle[number == i].tobytes(), weight[number == i].astype(np.int32).tobytes()) for i in range(len(texts))]
+    frame = spark.createDataFrame(rows, "node long, root long, bag binary, weights binary")
+    got = {(r.a, r.b) for r in rare_shingle_pairs(frame, 0.8).collect()}
+    similar = {(i, j) for i in range(len(texts)) for j in range(i) if sum((bags[i] & bags[j]).values()) >= 0.8 * sum((bags[i] | bags[j]).values())}
+    assert similar and similar <= got and len(got) < len(texts) ** 2 / 8
+
+
+def test_any_column_name_passes_through(spark):
+    docs = spark.createDataFrame([(1, "a b", 5, 6), (2, "a b", 7, 8)], "doc_id long, text string, _row int, node int")
+    assert [tuple(r) for r in drop_near_copies(docs).collect()] == [(1, "a b", 5, 6)]
