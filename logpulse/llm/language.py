@@ -24,6 +24,8 @@ PIECE_CHARACTERS = 3
 RUN_LETTERS = 24
 #: Documents a language's model is fitted on, at most (about): a bounded sample.
 TRAINING_DOCUMENTS = 400
+#: A text's surprise is measured as if so many letters of the usual kind came with it, for a few letters tell little.
+USUAL_LETTERS = 20
 UNKNOWN = "und"
 LETTERS = re.compile(rf"[^\W\d_]{{1,{RUN_LETTERS}}}")
 
@@ -106,10 +108,13 @@ def fit_pieces(words: pd.Series, weight: pd.Series, keys: np.ndarray, rounds: in
 
 
 class LanguageModel:
-    """Languages, vocabulary keys and log probabilities; small, whatever the corpus."""
+    """Languages, vocabulary keys and piece probabilities; small, whatever the corpus.
 
-    def __init__(self, languages: list[str], keys: np.ndarray, chance: np.ndarray):
-        self.languages, self.keys, self.chance = languages, keys, chance
+    ``usual`` is each language's mean negative log probability a letter in the texts it was fitted on.
+    """
+
+    def __init__(self, languages: list[str], keys: np.ndarray, chance: np.ndarray, usual: list[float]):
+        self.languages, self.keys, self.chance, self.usual = languages, keys, chance, usual
         self.memo = None
 
     def _word_scores(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -125,9 +130,10 @@ class LanguageModel:
     def __getstate__(self):
         return {**self.__dict__, "memo": None}
 
-    def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
+    def predict(self, texts: list[str]) -> tuple[list[str], list[float], list[float]]:
+        """Language, its posterior probability, and the text's surprise: 1 is usual for that language."""
         self.memo = self.memo or WordMemo(self._word_scores)
-        labels, scores = [], []
+        labels, scores, surprises = [], [], []
         for part in chunks(texts):
             runs = [letter_runs(t) for t in part]
             words = np.array([len(r) for r in runs])
@@ -137,11 +143,18 @@ class LanguageModel:
                 total[words > 0] = np.add.reduceat(flat, (np.cumsum(words) - words)[words > 0])
                 chance = np.exp(total - total.max(1, keepdims=True))
                 chance /= chance.sum(1, keepdims=True)
-            for i, n in enumerate(words):
-                known = n > 0 and self.languages
-                labels.append(self.languages[int(chance[i].argmax())] if known else UNKNOWN)
-                scores.append(float(chance[i].max()) if known else 0.0)
-        return labels, scores
+            for i, own in enumerate(runs):
+                if not own or not self.languages:
+                    labels.append(UNKNOWN)
+                    scores.append(0.0)
+                    surprises.append(1.0)
+                    continue
+                best = int(chance[i].argmax())
+                expected = self.usual[best] * (USUAL_LETTERS + sum(map(len, own)))
+                labels.append(self.languages[best])
+                scores.append(float(chance[i, best]))
+                surprises.append(float((self.usual[best] * USUAL_LETTERS - total[i, best]) / expected))
+        return labels, scores, surprises
 
 
 def fit_languages(docs: DataFrame, model_file: str, text: str = "text", lang: str = "lang", key: str = "doc_id") -> LanguageModel:
@@ -154,7 +167,7 @@ def fit_languages(docs: DataFrame, model_file: str, text: str = "text", lang: st
     labelled = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([], keys, np.zeros((len(keys) + 2, 0)))
+        return LanguageModel([], keys, np.zeros((len(keys) + 2, 0)), [])
     shares = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, TRAINING_DOCUMENTS / n))])
     words = (
         hash_sample(labelled, "key", shares[F.col("lang")])
@@ -164,26 +177,31 @@ def fit_languages(docs: DataFrame, model_file: str, text: str = "text", lang: st
     )
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"lang": [rows["lang"].iloc[0]], "chance": [fit_pieces(rows["word"], rows["count"], keys)]})
+        lang, chance = rows["lang"].iloc[0], fit_pieces(rows["word"], rows["count"], keys)
+        scores, _ = LanguageModel([lang], keys, chance[:, None], [])._word_scores(list(rows["word"]))
+        usual = -(scores[:, 0] @ rows["count"]) / (rows["word"].str.len() @ rows["count"])
+        return pd.DataFrame({"lang": [lang], "chance": [chance], "usual": [usual]})
 
-    fitted = sorted(words.groupBy("lang").applyInPandas(fit, "lang string, chance array<double>").collect())
-    return LanguageModel([r["lang"] for r in fitted], keys, np.array([r["chance"] for r in fitted]).reshape(len(fitted), -1).T)
+    fitted = sorted(words.groupBy("lang").applyInPandas(fit, "lang string, chance array<double>, usual double").collect())
+    return LanguageModel([r["lang"] for r in fitted], keys, np.array([r["chance"] for r in fitted]).reshape(len(fitted), -1).T, [r["usual"] for r in fitted])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and its posterior probability ``lang_score``.
+    """Add ``lang_pred``, its posterior probability ``lang_score``, and ``lang_surprise``.
 
-    A null text, or one without a letter, is ``und`` with score 0.
+    The last is 1 for texts as probable, letter by letter, as those the language was learned from, and several
+    times that for texts in a language the model does not know. A null text, or one without a letter, is
+    ``und`` with score 0 and surprise 1.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<lang: string, score: double>")
+    @F.arrow_udf("struct<lang: string, score: double, surprise: double>")
     def predict(texts: pa.Array) -> pa.Array:
-        labels, scores = shared.value.predict([t or "" for t in texts.to_pylist()])
-        return pa.StructArray.from_arrays([pa.array(labels, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
+        labels, scores, surprises = shared.value.predict([t or "" for t in texts.to_pylist()])
+        return pa.StructArray.from_arrays([pa.array(labels, pa.string()), pa.array(scores, pa.float64()), pa.array(surprises, pa.float64())], ["lang", "score", "surprise"])
 
     found = docs.withColumn("_language", predict(F.col(text)))
-    return found.withColumns({"lang_pred": F.col("_language.lang"), "lang_score": F.col("_language.score")}).drop("_language")
+    return found.withColumns({"lang_pred": F.col("_language.lang"), "lang_score": F.col("_language.score"), "lang_surprise": F.col("_language.surprise")}).drop("_language")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
