@@ -19,10 +19,17 @@ from logpulse.llm.ranking import fit_quality, score_quality
 from logpulse.session import stage_table
 
 
+#: A text this many times as surprising, letter by letter, as is usual for its likeliest language is in another one.
+OTHER_LANGUAGE = 2.5
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language that the labelled ones are written in; set ``lang`` where it is missing."""
+    """Drop documents in no language that the labelled ones are written in; set ``lang`` where it is missing.
+
+    Short texts in a language much like a known one may stay.
+    """
     found = identify_languages(docs, fit_languages(docs, tokenizer_file("piece_bpe_32k.model")))
-    kept = found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred"))
+    kept = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_surprise") < OTHER_LANGUAGE)).withColumn("lang", F.coalesce("lang", "lang_pred"))
     return kept.select(docs.columns)
 
 
