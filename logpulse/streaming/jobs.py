@@ -34,8 +34,8 @@ from logpulse.sources.messages import decode_value
 RECORD_KEEP = ("topic_partition", "msg_offset", "arrival_time")
 CHANGE_KEY = ("metric", "series_key", "timestamp", "arrived_by")
 CHANGE_SCHEMA = "metric string, series_key string, timestamp timestamp, arrived_by timestamp, count long"
-#: Rows that a task adds up at once.
-SUM_ROWS = 1_000_000
+#: Rows that a task reads before it adds them up, and sums that it keeps open.
+SUM_ROWS = 100_000
 
 
 def _trigger(writer, available_now: bool):
@@ -114,19 +114,21 @@ def read_quarantine(spark: SparkSession, parsed_dir: str) -> DataFrame:
 
 
 def _sums(batches):
-    """Counts of equal keys added up, within each task."""
+    """Counts of equal keys added up, within each task, which holds a bounded number of rows."""
     held, rows = [], 0
 
     def summed():
         table = pa.Table.from_batches(held).group_by(list(CHANGE_KEY)).aggregate([("count", "sum")])
-        return table.select([*CHANGE_KEY, "count_sum"]).rename_columns([*CHANGE_KEY, "count"]).to_batches()
+        return table.select([*CHANGE_KEY, "count_sum"]).rename_columns([*CHANGE_KEY, "count"]).cast(held[0].schema).to_batches()
 
     for batch in batches:
         held.append(batch)
         rows += len(batch)
         if rows >= SUM_ROWS:
-            yield from summed()
-            held, rows = [], 0
+            held, rows = summed(), 0
+            if sum(map(len, held)) >= SUM_ROWS:
+                yield from held
+                held = []
     if held:
         yield from summed()
 

@@ -86,5 +86,5 @@ def append_polls(history: VersionedTable, changes: DataFrame, series: DataFrame,
     polls = poll_times(first, last)
     if polls is None:
         return 0
-    history.append(panel_points(changes, series, regions, *polls, first_order).coalesce(1), polled=int(polls[1].timestamp()))
+    history.append(panel_points(changes, series, regions, *polls, first_order).hint("rebalance"), polled=int(polls[1].timestamp()))
     return int((polls[1] - polls[0]).total_seconds()) // POLL_SECONDS + 1
