@@ -34,6 +34,7 @@ from logpulse.sources.messages import decode_value
 RECORD_KEEP = ("topic_partition", "msg_offset", "arrival_time")
 CHANGE_KEY = ("metric", "series_key", "timestamp", "arrived_by")
 CHANGE_SCHEMA = "metric string, series_key string, timestamp timestamp, arrived_by timestamp, count long"
+OUTCOMES = ("record", "reject", "late")
 #: Rows that a task reads before it adds them up, and sums that it keeps open.
 SUM_ROWS = 100_000
 
@@ -93,6 +94,8 @@ def parsed_messages(messages: DataFrame, lateness_s: int | None = None) -> DataF
 
 def ingest_records(messages: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, lateness_s: int | None = None):
     """Parse messages into ``out_dir``, one folder for each outcome."""
+    # A task writes to the folders of all outcomes at once; otherwise it would first sort all its lines by outcome.
+    messages.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", str(len(OUTCOMES)))
     writer = (
         parsed_messages(messages, lateness_s).writeStream.format("parquet")
         .option("path", out_dir)

@@ -2,6 +2,8 @@
 
 import pyarrow as pa
 
+from logpulse.session import run_dir
+from logpulse.sources.messages import stream_messages
 from logpulse.streaming import jobs
 from tests.lines import BASE, messages
 
@@ -11,3 +13,11 @@ def test_equal_keys_become_one_sum():
     batch = pa.RecordBatch.from_pydict({"metric": ["os"] * rows, "series_key": ["Linux"] * rows, "timestamp": [60] * rows, "arrived_by": [90] * rows, "count": [1] * rows})
     sums = [r for out in jobs._sums([batch] * 12) for r in out.to_pylist()]
     assert sums == [{"metric": "os", "series_key": "Linux", "timestamp": 60, "arrived_by": 90, "count": 12 * rows}]
+
+
+def test_outcomes_are_written_without_a_sort(spark):
+    root = run_dir(spark, "stream-outcomes")
+    messages(spark, [BASE, "not a log line"]).write.parquet(f"{root}/inbox")
+    jobs.ingest_records(stream_messages(spark, f"{root}/inbox"), f"{root}/parsed", f"{root}/checkpoint")
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) >= 3
+    assert jobs.read_records(spark, f"{root}/parsed").count() == jobs.read_quarantine(spark, f"{root}/parsed").count() == 1
