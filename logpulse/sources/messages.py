@@ -30,14 +30,14 @@ def stream_messages(
 
     The schema is declared, never inferred. A checkpointed query resumes after
     the last file it committed. A landed file is read by one task, so
-    ``spread_to`` round-robins each micro-batch over that many tasks before
-    the parse; a topic with many partitions needs none.
+    ``spread_to`` deals each micro-batch out to that many tasks before the
+    parse, by the messages' positions; a topic with many partitions needs none.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(folder)
-    return stream.repartition(spread_to) if spread_to else stream
+    return stream.repartition(spread_to, "topic_partition", "msg_offset") if spread_to else stream
 
 
 def stream_kafka(spark: SparkSession, bootstrap_servers: str, topic: str = TOPIC) -> DataFrame:

@@ -21,3 +21,9 @@ def test_outcomes_are_written_without_a_sort(spark):
     jobs.ingest_records(stream_messages(spark, f"{root}/inbox"), f"{root}/parsed", f"{root}/checkpoint")
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) >= 3
     assert jobs.read_records(spark, f"{root}/parsed").count() == jobs.read_quarantine(spark, f"{root}/parsed").count() == 1
+
+
+def test_messages_are_dealt_out_without_a_sort(spark, capsys):
+    stream_messages(spark, run_dir(spark, "stream-spread"), spread_to=4).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(topic_partition" in plan and "RoundRobin" not in plan
