@@ -93,11 +93,12 @@ def parsed_messages(messages: DataFrame, lateness_s: int | None = None) -> DataF
 
 
 def ingest_records(messages: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, lateness_s: int | None = None):
-    """Parse messages into ``out_dir``, one folder for each outcome."""
+    """Parse messages into ``out_dir``, one folder for each outcome. Only rejects keep their raw line; a record's fields hold all of it."""
     # A task writes to the folders of all outcomes at once; otherwise it would first sort all its lines by outcome.
     messages.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", str(len(OUTCOMES)))
+    parsed = parsed_messages(messages, lateness_s)
     writer = (
-        parsed_messages(messages, lateness_s).writeStream.format("parquet")
+        parsed.withColumn("raw", F.when(F.col("outcome") == "reject", F.col("raw"))).writeStream.format("parquet")
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint)
         .partitionBy("outcome")

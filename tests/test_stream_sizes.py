@@ -27,3 +27,11 @@ def test_messages_are_dealt_out_without_a_sort(spark, capsys):
     stream_messages(spark, run_dir(spark, "stream-spread"), spread_to=4).explain()
     plan = capsys.readouterr().out
     assert "hashpartitioning(topic_partition" in plan and "RoundRobin" not in plan
+
+
+def test_only_rejects_keep_their_line(spark):
+    root = run_dir(spark, "stream-lines")
+    messages(spark, [BASE, "not a log line"]).write.parquet(f"{root}/inbox")
+    jobs.ingest_records(stream_messages(spark, f"{root}/inbox"), f"{root}/parsed", f"{root}/checkpoint")
+    lines = {r.outcome: r.raw for r in spark.read.parquet(f"{root}/parsed").collect()}
+    assert lines == {"record": None, "reject": "not a log line"}
