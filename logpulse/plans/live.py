@@ -7,12 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.plans.streams import landed_messages
 from logpulse.config import RETRY_CLOCK_SECONDS, STREAM_LATENESS_SECONDS
 from logpulse.operators.parse import parse_lines
 from logpulse.schemas import METRIC_ROW_SCHEMA
 from logpulse.session import ensure_dir, run_dir, use_utc
-from logpulse.sources.messages import decode_value
+from logpulse.sources.messages import decode_value, landed_messages
 from logpulse.sources.tables import read_table
 from logpulse.streaming import jobs
 from logpulse.streaming.panel_history import append_polls, panel_history

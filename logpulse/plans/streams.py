@@ -10,20 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.schemas import RECORD_COLUMNS
-from logpulse.session import instant_lit, run_dir, task_slots, use_utc
-from logpulse.sources.messages import stream_messages
+from logpulse.session import instant_lit, run_dir, use_utc
+from logpulse.sources.messages import landed_messages
 from logpulse.sources.tables import read_table
 from logpulse.streaming import jobs
 
 
-def landed_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream ``log_messages``, a file or a folder of files among other tables.
-
-    It is named by a pattern, which lets a job resume with new messages from another folder.
-    """
-    return stream_messages(spark, f"{folder.rstrip('/')}/log_messages.*", spread_to=task_slots(spark))
-
-
 def log_stream_source(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Every message once, decoded, as captured by a checkpointed stream."""
     use_utc(spark)

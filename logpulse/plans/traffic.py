@@ -11,8 +11,9 @@ from logpulse.operators.merge import read_if_exists, replace_partitions
 from logpulse.operators.store import latest_rows
 from logpulse.plans.counts import metric_rows
 from logpulse.plans.store_jobs import BACKFILL_SCHEMA, backfill
-from logpulse.plans.streams import landed_messages, stream_access_metrics
+from logpulse.plans.streams import stream_access_metrics
 from logpulse.session import instant_lit, run_dir, stage_table, use_utc
+from logpulse.sources.messages import landed_messages
 from logpulse.sources.tables import read_table
 from logpulse.streaming import jobs
 

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logpulse.functions.endpoint import SEARCH_PATH, is_checkout, is_search, path_of, query_param
-from logpulse.plans.streams import landed_messages
 from logpulse.session import run_dir, stage_table, use_utc
 from logpulse.sources.logs import message_records
+from logpulse.sources.messages import landed_messages
 from logpulse.streaming.visits import PAUSE_SECONDS, read_visits, stream_visits
 
 

@@ -8,6 +8,7 @@ def test_lists_the_jobs(capsys):
     listed = capsys.readouterr().out.split()
     assert {"metric_rows", "panel_feed", "snapshot_history", "stream_access_metrics"} <= set(listed)
     assert set(listed) == set(jobs())
+    assert "landed_messages" not in listed  # an endless source has no result to show
 
 
 def test_runs_a_job_to_parquet(spark, sf0001, tmp_path):
