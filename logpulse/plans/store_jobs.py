@@ -28,7 +28,7 @@ from logpulse.operators.parse import parse_lines
 from logpulse.operators.store import resolve_writes, with_expiry
 from logpulse.operators.windows import window_end
 from logpulse.schemas import METRIC_KEYS
-from logpulse.session import remove_run_dir, run_dir, use_utc
+from logpulse.session import remove_run_dir, run_dir, use_utc, write_side_by_side
 from logpulse.sources.logs import clean_archive_lines
 from logpulse.sources.tables import read_table, spread
 
@@ -140,6 +140,7 @@ def backfill(spark: SparkSession, archive: DataFrame, rules: DataFrame, table: s
     parsed = archive_parse(archive).withColumn(
         "outcome", F.when(F.col("reject_reason").isNull(), F.lit("record")).otherwise(F.lit("reject"))
     )
+    write_side_by_side(spark, 2)
     parsed.write.partitionBy("outcome").parquet(staged)
     parsed = spark.read.schema(parsed.schema).parquet(staged)
     contrib = backfill_contributions(parsed.where(F.col("outcome") == "record"), rules).withColumn(

@@ -20,6 +20,12 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def write_side_by_side(spark: SparkSession, folders: int) -> None:
+    """Let a task write to so many partition folders at once; otherwise it first sorts all its rows by folder."""
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    spark.conf.set(key, str(max(folders, int(spark.conf.get(key)))))
+
+
 def instant(value) -> dt.datetime:
     """Normalise a datetime or ISO text to an aware UTC datetime."""
     if isinstance(value, str):

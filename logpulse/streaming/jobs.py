@@ -28,7 +28,7 @@ from logpulse.operators.metrics import ORDER_KEY, metric_pairs, metric_rows_with
 from logpulse.operators.parse import parse_lines
 from logpulse.operators.windows import window_end
 from logpulse.schemas import RECORD_COLUMNS
-from logpulse.session import ensure_dir
+from logpulse.session import ensure_dir, write_side_by_side
 from logpulse.sources.messages import decode_value
 
 RECORD_KEEP = ("topic_partition", "msg_offset", "arrival_time")
@@ -94,8 +94,7 @@ def parsed_messages(messages: DataFrame, lateness_s: int | None = None) -> DataF
 
 def ingest_records(messages: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, lateness_s: int | None = None):
     """Parse messages into ``out_dir``, one folder for each outcome. Only rejects keep their raw line; a record's fields hold all of it."""
-    # A task writes to the folders of all outcomes at once; otherwise it would first sort all its lines by outcome.
-    messages.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", str(len(OUTCOMES)))
+    write_side_by_side(messages.sparkSession, len(OUTCOMES))
     parsed = parsed_messages(messages, lateness_s)
     writer = (
         parsed.withColumn("raw", F.when(F.col("outcome") == "reject", F.col("raw"))).writeStream.format("parquet")

@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 
+from logpulse.plans.store_jobs import backfill
 from logpulse.session import run_dir
 from logpulse.sources.messages import stream_messages
 from logpulse.streaming import jobs
@@ -23,6 +24,15 @@ def test_outcomes_are_written_without_a_sort(spark):
     assert jobs.read_records(spark, f"{root}/parsed").count() == jobs.read_quarantine(spark, f"{root}/parsed").count() == 1
 
 
+def test_archive_lines_are_written_without_a_sort(spark, sf0001):
+    spark.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    root = run_dir(spark, "archive-outcomes")
+    archive = spark.createDataFrame([("a.log", 1, BASE), ("a.log", 2, "not a log line")], "file_name string, line_no long, line string")
+    backfill(spark, archive, spark.read.parquet(f"{sf0001}/agent_rules.parquet"), f"{root}/counts", f"{root}/rejects")
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) >= 2
+    assert spark.read.parquet(f"{root}/rejects").count() == 1
+
+
 def test_messages_are_dealt_out_without_a_sort(spark, capsys):
     stream_messages(spark, run_dir(spark, "stream-spread"), spread_to=4).explain()
     plan = capsys.readouterr().out
