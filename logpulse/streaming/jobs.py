@@ -35,6 +35,8 @@ RECORD_KEEP = ("topic_partition", "msg_offset", "arrival_time")
 CHANGE_KEY = ("metric", "series_key", "timestamp", "arrived_by")
 CHANGE_SCHEMA = "metric string, series_key string, timestamp timestamp, arrived_by timestamp, count long"
 OUTCOMES = ("record", "reject", "late")
+#: Records in a file at most, so that tasks can share the records of a long log.
+FILE_RECORDS = 500_000
 #: Rows that a task reads before it adds them up, and sums that it keeps open.
 SUM_ROWS = 100_000
 
@@ -100,6 +102,7 @@ def ingest_records(messages: DataFrame, out_dir: str, checkpoint: str, available
         parsed.withColumn("raw", F.when(F.col("outcome") == "reject", F.col("raw"))).writeStream.format("parquet")
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint)
+        .option("maxRecordsPerFile", FILE_RECORDS)
         .partitionBy("outcome")
         .outputMode("append")
     )

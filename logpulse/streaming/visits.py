@@ -9,6 +9,8 @@ stopped stream goes on where it was.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ FIRST = "struct<event_time: timestamp, arrival_time: timestamp, topic_partition:
 STATE = f"struct<host: string, session: struct<start: timestamp, end: timestamp>, requests: long, searches: long, checkouts: long, ended_at: timestamp, first: {FIRST}>"
 #: A line dated later than this after its arrival would end all visits that the stream knows, so it is kept from it.
 FAR_AHEAD = "INTERVAL 1 DAY"
+#: What one task puts in order to join it to visits: a part of the records table of this size, then so many records of its hosts, about.
+TASK_SIZE, TASK_RECORDS = "32m", 2_000_000
 
 
 def visits_of(records: DataFrame, pause_s: int = PAUSE_SECONDS) -> DataFrame:
@@ -54,7 +58,16 @@ def stream_visits(spark: SparkSession, messages: DataFrame, root: str, available
     parsed = spark.readStream.schema(jobs.parsed_messages(messages).schema).parquet(f"{root}/parsed")
     records = parsed.where("outcome = 'record'").where(f"event_time <= arrival_time + {FAR_AHEAD}")
     counted = _rows(visits_of(records.withWatermark("event_time", f"{lateness_s} seconds")))
-    visits = jobs.append_stream(counted, f"{root}/visits", f"{root}/checkpoints/visits", available_now)
+    # The first run fixes for good to how many tasks hosts are dealt, so there must be enough of them for all that it finds.
+    tasks = math.ceil(spark.read.schema(parsed.schema).parquet(f"{root}/parsed").count() / TASK_RECORDS)
+    usual = {key: spark.conf.get(key) for key in ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes")}
+    try:
+        for key, value in zip(usual, (str(max(tasks, int(usual["spark.sql.shuffle.partitions"]))), TASK_SIZE), strict=True):
+            spark.conf.set(key, value)
+        visits = jobs.append_stream(counted, f"{root}/visits", f"{root}/checkpoints/visits", available_now)
+    finally:
+        for key, value in usual.items():
+            spark.conf.set(key, value)
     return ingest, visits
 
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 from logpulse.plans.store_jobs import backfill
 from logpulse.session import run_dir
 from logpulse.sources.messages import stream_messages
-from logpulse.streaming import jobs
+from logpulse.streaming import jobs, visits
 from tests.lines import BASE, messages
 
 
@@ -45,3 +45,22 @@ def test_only_rejects_keep_their_line(spark):
     jobs.ingest_records(stream_messages(spark, f"{root}/inbox"), f"{root}/parsed", f"{root}/checkpoint")
     lines = {r.outcome: r.raw for r in spark.read.parquet(f"{root}/parsed").collect()}
     assert lines == {"record": None, "reject": "not a log line"}
+
+
+def test_no_file_of_records_is_large(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "FILE_RECORDS", 5)
+    root = run_dir(spark, "stream-files")
+    messages(spark, [BASE] * 20).coalesce(1).write.parquet(f"{root}/inbox")
+    jobs.ingest_records(stream_messages(spark, f"{root}/inbox"), f"{root}/parsed", f"{root}/checkpoint")
+    files = spark.read.parquet(f"{root}/parsed").groupBy("_metadata.file_name").count().collect()
+    assert [f["count"] for f in files] == [5] * 4
+
+
+def test_visits_are_dealt_to_more_tasks_if_there_are_more_records(spark, monkeypatch):
+    monkeypatch.setattr(visits, "TASK_RECORDS", 2)
+    usual, root = spark.conf.get("spark.sql.shuffle.partitions"), run_dir(spark, "stream-visits")
+    messages(spark, [BASE.replace(BASE.split()[1], f"10.0.0.{i}") for i in range(40)]).write.parquet(f"{root}/inbox")
+    visits.stream_visits(spark, stream_messages(spark, f"{root}/inbox"), f"{root}/job")
+    assert spark.read.format("state-metadata").load(f"{root}/job/checkpoints/visits").first()["numPartitions"] == 20
+    assert visits.read_visits(spark, f"{root}/job").count() == 40
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
